@@ -75,3 +75,34 @@ def sentiment(text: str, lexicon_rows):
     if not pols:
         return 0.0, 0.0, 0
     return sum(pols) / len(pols), sum(subjs) / len(subjs), len(pols)
+
+
+_MARKUP = regex.compile(r"(?is)<!--.*?-->|<script\b.*?</script\s*>|<style\b.*?</style\s*>"
+                        r"|<aside\b.*?</aside\s*>|<[a-z/!][^>]*>")
+
+
+def page_text(doc):
+    """Plain text of an HTML page under the stated removal and decoding rules."""
+    import html.entities
+    if doc is None:
+        return ""
+    s = _MARKUP.sub("", doc)
+
+    def ref(m):
+        body = m.group(1)
+        if body.startswith("amp"):
+            return "&" + (body[4:] if body[3:4] == ";" else body[3:])
+        num = regex.match(r"#([0-9]{1,7});", body)
+        if num and 0 < int(num.group(1)) <= 0x10FFFF and not 0xD800 <= int(num.group(1)) <= 0xDFFF:
+            return chr(int(num.group(1))) + body[num.end():]
+        hx = regex.match(r"#[xX]([0-9a-fA-F]{1,6});", body)
+        if hx and 0 < int(hx.group(1), 16) <= 0x10FFFF and not 0xD800 <= int(hx.group(1), 16) <= 0xDFFF:
+            return chr(int(hx.group(1), 16)) + body[hx.end():]
+        nm = regex.match(r"([A-Za-z][A-Za-z0-9]*);", body)
+        if nm and nm.group(1) in html.entities.name2codepoint:
+            return chr(html.entities.name2codepoint[nm.group(1)]) + body[nm.end():]
+        return "&" + body
+
+    parts = s.split("&")
+    s = parts[0] + "".join(ref(regex.match(r"(?s)(.*)", p)) for p in parts[1:])
+    return regex.sub(r"[\n\t]+", " ", s)
