@@ -27,11 +27,18 @@ class Corpus:
     """Lazy stages of the post-analysis chain over one data folder (or given posts)."""
 
     def __init__(self, spark: SparkSession, data_dir: str, sep: str = " ",
-                 posts: DataFrame | None = None):
+                 posts: DataFrame | None = None, mentions: DataFrame | None = None,
+                 sentiment: DataFrame | None = None):
+        """``posts``, ``mentions`` and ``sentiment`` replace the derived stages,
+        e.g. with tables stored by an earlier step of the same job."""
         self.spark = spark
         self.tables = Tables(spark, data_dir)
         self.sep = sep
         self._posts = posts
+        if mentions is not None:
+            self.__dict__["mentions"] = mentions
+        if sentiment is not None:
+            self.__dict__["sentiment"] = sentiment
 
     @cached_property
     def current(self) -> DataFrame:

@@ -88,7 +88,7 @@ class IncrementalIngest:
 
     - ``posts/batch=<key>/``, ``quarantine/batch=<key>/``: each batch's output,
       written with overwrite, so re-running a batch replaces its own files;
-    - ``committed/<key>.parquet``: the batch's file names, written last. A batch
+    - ``committed/batch=<key>/``: the batch's file names, written last. A batch
       counts only once committed; readers join outputs to committed batches, so
       a batch stopped half-way is invisible and its files are taken again.
 
@@ -123,8 +123,8 @@ class IncrementalIngest:
             .select(*ex.QUARANTINE_COLUMNS)
         kept.write.mode("overwrite").parquet(os.path.join(self.state_dir, "posts", f"batch={key}"))
         rejected.write.mode("overwrite").parquet(os.path.join(self.state_dir, "quarantine", f"batch={key}"))
-        marker = self.spark.createDataFrame([(f, key) for f in files], "file_name string, batch string")
-        marker.coalesce(1).write.mode("overwrite").parquet(os.path.join(self.committed_dir, f"{key}.parquet"))
+        marker = self.spark.createDataFrame([(f,) for f in files], "file_name string")
+        marker.coalesce(1).write.mode("overwrite").parquet(os.path.join(self.committed_dir, f"batch={key}"))
         return key
 
     def run(self, export_lines: DataFrame, outlets: DataFrame, batch_files: int = 4,
