@@ -40,8 +40,18 @@ class DictionaryShape:
     all_upper_initial: bool
 
 
+_SHAPES: dict[tuple[str, int], DictionaryShape] = {}
+
+
 def dictionary_shape(gazetteer: DataFrame) -> DictionaryShape:
-    """One aggregate over the dictionary; returns a handful of scalars."""
+    """One aggregate over the dictionary (once per session and plan); a handful of scalars."""
+    key = (gazetteer.sparkSession.sparkContext.applicationId, gazetteer.semanticHash())
+    if key not in _SHAPES:
+        _SHAPES[key] = _measure(gazetteer)
+    return _SHAPES[key]
+
+
+def _measure(gazetteer: DataFrame) -> DictionaryShape:
     s = F.col("surface")
     r = gazetteer.agg(
         F.count(F.lit(1)).alias("rows"),

@@ -6,10 +6,10 @@ before a hit multiplies both scores (clamped to [-1, 1] and [0, 1]); a negator
 just before the hit, or just before that intensifier, multiplies polarity by
 -0.5. A text's scores are the means over its hits, (0.0, 0.0) without hits.
 
-Tokens are exploded with their two predecessors and joined to the (checked,
-broadcast) lexicon, so only hits survive; the per-text means are then an
-aggregation on the text key, which texts keyed by ``post_id`` are already
-partitioned by.
+Tokens are exploded with their two predecessors and looked up in the
+(size-checked, broadcast) lexicon; the per-text means are an aggregation on the
+text's own columns, which texts keyed by ``post_id`` are already partitioned
+by, so scoring adds no shuffle and needs no join back to the texts.
 """
 
 from __future__ import annotations
@@ -35,9 +35,10 @@ def lower_tokens(text) -> "F.Column":
     return tokens(F.lower(text))
 
 
-def token_hits(texts: DataFrame, lexicon: DataFrame, keys: list[str],
-               text_col: str = "text") -> DataFrame:
-    """One row per hit: ``keys`` plus the adjusted ``pol`` and ``subj``."""
+def _scored_tokens(texts: DataFrame, lexicon: DataFrame, keys: list[str],
+                   text_col: str = "text") -> DataFrame:
+    """One row per token (one null row for texts without tokens) with ``pol``/``subj``
+    set on hits only, each adjusted by its intensifier and negator."""
     words, boosts, negators = lexicon_entries(lexicon)
     words = broadcast_if_small(words)
     boosts = broadcast_if_small(boosts)
@@ -50,9 +51,14 @@ def token_hits(texts: DataFrame, lexicon: DataFrame, keys: list[str],
                            F.get(toks, i - 1).alias("prev1"),
                            F.get(toks, i - 2).alias("prev2")))
     exploded = (texts.select(*keys, lower_tokens(F.col(text_col)).alias("_t"))
-                .where(F.size("_t") > 0)
-                .select(*keys, F.inline(neighbours)))
-    hits = exploded.join(words.withColumnRenamed("word", "tok"), "tok")
+                .select(*keys, F.explode_outer(neighbours).alias("_x"))
+                .select(*keys, "_x.tok", "_x.prev1", "_x.prev2"))
+    hits = exploded.join(words.withColumnRenamed("word", "tok"), "tok", "left")
+    is_hit = F.col("w_pol").isNotNull() | F.col("w_subj").isNotNull()
+    # Neighbours only matter around hits; blank them elsewhere so the lookups below miss.
+    hits = hits.select(*keys, "w_pol", "w_subj", is_hit.alias("hit"),
+                       F.when(is_hit, F.col("prev1")).alias("prev1"),
+                       F.when(is_hit, F.col("prev2")).alias("prev2"))
     hits = hits.join(boosts.withColumnRenamed("word", "prev1"), "prev1", "left")
     hits = hits.join(negators.select(F.col("word").alias("prev1"), F.lit(True).alias("neg1")),
                      "prev1", "left")
@@ -66,22 +72,24 @@ def token_hits(texts: DataFrame, lexicon: DataFrame, keys: list[str],
         .otherwise(F.col("w_subj"))
     negated = F.coalesce(F.col("neg1"), F.lit(False)) | (boosted & F.coalesce(F.col("neg2"), F.lit(False)))
     pol = F.when(negated, pol * F.lit(-0.5)).otherwise(pol)
-    return hits.select(*keys, pol.alias("pol"), subj.alias("subj"))
+    return hits.select(*keys, "hit", F.when(F.col("hit"), pol).alias("pol"),
+                       F.when(F.col("hit"), subj).alias("subj"))
 
 
 def score_texts(texts: DataFrame, lexicon: DataFrame, keys: list[str],
                 text_col: str = "text") -> DataFrame:
-    """``texts`` (unique on ``keys``) with ``polarity``, ``subjectivity`` and ``hits``."""
-    per_text = token_hits(texts, lexicon, keys, text_col).groupBy(*keys).agg(
-        F.avg("pol").alias("_pol"), F.avg("subj").alias("_subj"),
-        F.count(F.lit(1)).alias("_hits"))
-    base = texts.drop(text_col)
-    joined = base.join(per_text, keys, "left")
-    return joined.select(
-        *[c for c in base.columns],
-        F.coalesce("_pol", F.lit(0.0)).alias("polarity"),
-        F.coalesce("_subj", F.lit(0.0)).alias("subjectivity"),
-        F.coalesce("_hits", F.lit(0)).cast("long").alias("hits"))
+    """Each text's carried columns with ``polarity``, ``subjectivity`` and ``hits``.
+
+    ``texts`` must be unique on ``keys``; every other column but the text is
+    carried. Tokens are aggregated back per text without a join to the texts,
+    and texts keyed by ``post_id`` are already partitioned by it.
+    """
+    carried = [c for c in texts.columns if c != text_col]
+    scored = _scored_tokens(texts, lexicon, carried, text_col)
+    return scored.groupBy(*carried).agg(
+        F.coalesce(F.avg("pol"), F.lit(0.0)).alias("polarity"),
+        F.coalesce(F.avg("subj"), F.lit(0.0)).alias("subjectivity"),
+        F.count_if(F.col("hit")).cast("long").alias("hits"))
 
 
 def lexicon_coverage(texts: DataFrame, scores: DataFrame, lexicon: DataFrame) -> DataFrame:

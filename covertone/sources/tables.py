@@ -49,11 +49,21 @@ class Tables:
         return self._cache[name]
 
 
+_ROW_COUNTS: dict[tuple[str, int], int] = {}
+
+
+def checked_rows(df: DataFrame) -> int:
+    """Row count of a small side, counted once per session and logical plan."""
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash())
+    if key not in _ROW_COUNTS:
+        _ROW_COUNTS[key] = df.count()
+    return _ROW_COUNTS[key]
+
+
 def broadcast_if_small(df: DataFrame, limit_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark a dictionary-like side for broadcast only after checking its size.
 
     Above the limit the side is returned unmarked, so the join falls back to a
     shuffle join (and adaptive execution may still pick a broadcast at runtime).
     """
-    n = df.count()
-    return F.broadcast(df) if n <= limit_rows else df
+    return F.broadcast(df) if checked_rows(df) <= limit_rows else df
