@@ -54,6 +54,12 @@ def link_host(link: Column) -> Column:
     return F.regexp_replace(host, r"^www\.", "")
 
 
+def indices(arr: Column) -> Column:
+    """0-based positions of an array (empty for an empty array)."""
+    return F.when(F.size(arr) > 0, F.sequence(F.lit(0), F.size(arr) - 1)) \
+        .otherwise(F.array().cast("array<int>"))
+
+
 def month_start(ts: Column) -> Column:
     """First day of the calendar month of a timestamp, as a date."""
     return F.trunc(F.to_date(ts), "month")

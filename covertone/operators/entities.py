@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from covertone.functions.text import (
-    drop_possessive, normalize_name, token_gaps, tokens,
+    drop_possessive, indices, normalize_name, token_gaps, tokens,
 )
 from covertone.sources.tables import BROADCAST_ROW_LIMIT
 
@@ -81,7 +81,7 @@ def _candidates(text_col: str, shape: DictionaryShape):
 
         return F.transform(F.sequence(F.lit(1), limit), one)
 
-    starts = F.sequence(F.lit(0), F.size(toks) - 1)
+    starts = indices(toks)
     if shape.all_upper_initial:
         starts = F.filter(starts, lambda i: toks[i].rlike(r"^\p{Lu}"))
     flat = F.flatten(F.transform(starts, window_at))

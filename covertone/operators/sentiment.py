@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from covertone.functions.text import tokens
+from covertone.functions.text import indices, tokens
 from covertone.sources.tables import broadcast_if_small
 
 
@@ -46,7 +46,7 @@ def _scored_tokens(texts: DataFrame, lexicon: DataFrame, keys: list[str],
 
     toks = F.col("_t")
     neighbours = F.transform(
-        F.sequence(F.lit(0), F.size(toks) - 1),
+        indices(toks),
         lambda i: F.struct(toks[i].alias("tok"),
                            F.get(toks, i - 1).alias("prev1"),
                            F.get(toks, i - 2).alias("prev2")))
