@@ -73,9 +73,9 @@ def contributions(posts: DataFrame, gazetteer: DataFrame, lexicon: DataFrame,
     texts = posts.select("post_id", "outlet", post_text(F.col("message"), F.col("description")).alias("text"))
     mentions = entities.person_mentions(texts, gazetteer, shape=shape)
     scores = sentiment.score_texts(texts, lexicon, ["post_id"]).select("post_id", "polarity")
-    per = mentions.groupBy("post_id", "outlet", "person").agg(F.count(F.lit(1)).alias("n")) \
-        .join(scores, "post_id")
-    per = per.withColumn("pol", (F.col("polarity").cast(coverage.EXACT) * F.col("n")).cast("decimal(38,18)"))
+    # Summing the per-mention decimals (not multiplying) keeps the exact scale.
+    per = mentions.join(scores, "post_id").groupBy("post_id", "outlet", "person").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("polarity").cast(coverage.EXACT)).alias("pol"))
     return per.groupBy("post_id").agg(
         F.collect_list(F.struct("outlet", "person", "n", "pol")).alias("contrib"))
 
@@ -103,8 +103,9 @@ def apply_batch(state: MentionState, batch: DataFrame, batch_id: int, outlets: D
         "outlet", "person",
         (F.coalesce("mentions", F.lit(0)) + F.coalesce("_dm", F.lit(0))).cast("long").alias("mentions"),
         (F.coalesce("posts", F.lit(0)) + F.coalesce("_dp", F.lit(0))).cast("long").alias("posts"),
-        (F.coalesce("polarity_sum", F.lit(0).cast(coverage.EXACT)) +
-         F.coalesce("_ds", F.lit(0).cast(coverage.EXACT))).cast(coverage.EXACT).alias("polarity_sum"),
+        # Adding in decimal(37, 18) keeps all 18 decimals (38 digits would lose one).
+        (F.coalesce("polarity_sum", F.lit(0)).cast("decimal(37,18)") +
+         F.coalesce("_ds", F.lit(0)).cast("decimal(37,18)")).cast(coverage.EXACT).alias("polarity_sum"),
     ).where(F.col("mentions") > 0)
 
     kept = old_posts.join(newer.select("post_id"), "post_id", "left_anti")
