@@ -37,8 +37,8 @@ def lower_tokens(text) -> "F.Column":
 
 def _scored_tokens(texts: DataFrame, lexicon: DataFrame, keys: list[str],
                    text_col: str = "text") -> DataFrame:
-    """One row per token (one null row for texts without tokens) with ``pol``/``subj``
-    set on hits only, each adjusted by its intensifier and negator."""
+    """Hit tokens with their adjusted ``pol``/``subj``, plus one placeholder row
+    (``hit`` false) per text, so every text keeps a row."""
     words, boosts, negators = lexicon_entries(lexicon)
     words = broadcast_if_small(words)
     boosts = broadcast_if_small(boosts)
@@ -47,15 +47,17 @@ def _scored_tokens(texts: DataFrame, lexicon: DataFrame, keys: list[str],
     toks = F.col("_t")
     neighbours = F.transform(
         indices(toks),
-        lambda i: F.struct(toks[i].alias("tok"),
+        lambda i: F.struct(i.alias("pos"), toks[i].alias("tok"),
                            F.get(toks, i - 1).alias("prev1"),
                            F.get(toks, i - 2).alias("prev2")))
     exploded = (texts.select(*keys, lower_tokens(F.col(text_col)).alias("_t"))
                 .select(*keys, F.explode_outer(neighbours).alias("_x"))
-                .select(*keys, "_x.tok", "_x.prev1", "_x.prev2"))
+                .select(*keys, "_x.pos", "_x.tok", "_x.prev1", "_x.prev2"))
     hits = exploded.join(words.withColumnRenamed("word", "tok"), "tok", "left")
     is_hit = F.col("w_pol").isNotNull() | F.col("w_subj").isNotNull()
-    # Neighbours only matter around hits; blank them elsewhere so the lookups below miss.
+    # Keep hits, plus one placeholder row per text so texts without hits still
+    # get their (0, 0) scores; the neighbour lookups below then run on few rows.
+    hits = hits.where(is_hit | F.col("pos").isNull() | (F.col("pos") == 0))
     hits = hits.select(*keys, "w_pol", "w_subj", is_hit.alias("hit"),
                        F.when(is_hit, F.col("prev1")).alias("prev1"),
                        F.when(is_hit, F.col("prev2")).alias("prev2"))
