@@ -160,3 +160,40 @@ def person_mentions(texts: DataFrame, gazetteer: DataFrame, text_col: str = "tex
     return out.select(*carried, F.col("pos").cast("int").alias("pos"),
                       F.col("_x.span").alias("raw_name"),
                       normalize_name(F.col("_x.span")).alias("person"))
+
+
+# A capitalised token: one upper-case letter followed only by lower-case letters.
+CAPITALISED = r"^\p{Lu}\p{Ll}+$"
+
+
+def gazetteer_gaps(texts: DataFrame, gazetteer: DataFrame, min_occurrences: int = 5,
+                   text_col: str = "text", shape: DictionaryShape | None = None) -> DataFrame:
+    """Frequent adjacent capitalised word pairs that no dictionary match covers.
+
+    A pair is two capitalised tokens separated by exactly one space, neither
+    inside a kept match of any label. Kept matches come from
+    :func:`resolve_matches` and are joined back by key on the same
+    partitioning; pairs are found inside each row.
+    """
+    carried = [c for c in texts.columns if c != text_col]
+    t = F.col(text_col)
+    prepared = texts.where(t.isNotNull()).select(
+        *carried, tokens(t).alias("_toks"), token_gaps(t).alias("_gaps"))
+    kept = resolve_matches(texts, gazetteer, text_col, shape)
+    joined = prepared.join(kept.select("post_id", "_k"), "post_id", "left")
+    covered = F.flatten(F.transform(
+        F.coalesce(F.col("_k"), F.array().cast("array<struct<start:int,neg_len:int,span:string,label:string>>")),
+        lambda m: F.sequence(m["start"], m["start"] - m["neg_len"] - 1)))
+    toks, gaps = F.col("_toks"), F.col("_gaps")
+
+    def is_pair(i):
+        return (toks[i].rlike(CAPITALISED) & toks[i + 1].rlike(CAPITALISED) & (gaps[i + 1] == " ")
+                & ~F.array_contains(F.col("_cov"), i) & ~F.array_contains(F.col("_cov"), i + 1))
+
+    starts = F.filter(F.slice(indices(toks), 1, F.greatest(F.size(toks) - 1, F.lit(0))), is_pair)
+    pairs = joined.withColumn("_cov", covered).select(
+        *carried, F.explode(F.transform(starts, lambda i: F.concat(toks[i], F.lit(" "), toks[i + 1]))).alias("pair"))
+    agg = pairs.groupBy("pair").agg(
+        F.count(F.lit(1)).alias("occurrences"), F.count_distinct("post_id").alias("posts"),
+        F.count_distinct("outlet").alias("outlets"))
+    return agg.where(F.col("occurrences") >= min_occurrences)

@@ -56,6 +56,13 @@ def person_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     return Corpus(spark, data_dir).mentions.select("post_id", "outlet", "pos", "raw_name", "person")
 
 
+def gazetteer_gaps(spark: SparkSession, data_dir: str, min_occurrences: int = 5) -> DataFrame:
+    """pair, occurrences, posts, outlets: frequent capitalised pairs the dictionary misses."""
+    from covertone.operators.entities import gazetteer_gaps as gaps
+    c = Corpus(spark, data_dir)
+    return gaps(c.texts, c.tables.entity_gazetteer, min_occurrences, shape=c.shape)
+
+
 def post_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """post_id, outlet, polarity, subjectivity, hits."""
     return Corpus(spark, data_dir).sentiment.select("post_id", "outlet", "polarity", "subjectivity", "hits")

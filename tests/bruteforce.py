@@ -106,3 +106,31 @@ def page_text(doc):
     parts = s.split("&")
     s = parts[0] + "".join(ref(regex.match(r"(?s)(.*)", p)) for p in parts[1:])
     return regex.sub(r"[\n\t]+", " ", s)
+
+
+_CAP = regex.compile(r"^\p{Lu}\p{Ll}+$")
+
+
+def gap_pairs(text: str, gazetteer: dict[str, str]):
+    """Adjacent capitalised token pairs (one space apart) outside every kept match."""
+    toks = tokens_with_offsets(text)
+    n = max(len(tokens_with_offsets(s)) for s in gazetteer)
+    found = []
+    for i in range(len(toks)):
+        for length in range(min(n, len(toks) - i), 0, -1):
+            key = regex.sub(r"['’]s$", "", text[toks[i][1]:toks[i + length - 1][2]])
+            if key in gazetteer:
+                found.append((i, length))
+    found.sort(key=lambda m: (m[0], -m[1]))
+    covered, end = set(), -1
+    for start, length in found:
+        if start > end:
+            covered.update(range(start, start + length))
+            end = start + length - 1
+    out = []
+    for i in range(len(toks) - 1):
+        a, b = toks[i], toks[i + 1]
+        if (_CAP.match(a[0]) and _CAP.match(b[0]) and text[a[2]:b[1]] == " "
+                and i not in covered and i + 1 not in covered):
+            out.append(a[0] + " " + b[0])
+    return out

@@ -102,3 +102,19 @@ def test_export_ingest_and_quarantine(spark, sf001):
     summary = ingest.export_validation_summary(spark, sf001).toPandas()
     assert (summary.kept + summary.rejected_width + summary.rejected_null == summary.records).all()
     assert summary.kept.sum() == len(kept)
+
+
+def test_gazetteer_gaps(spark, sf001, corpus):
+    from collections import Counter
+    posts = corpus.posts.toPandas()
+    gaz = {r["surface"]: r["label"] for r in corpus.tables.entity_gazetteer.collect()}
+    occ, post_sets, outlet_sets = Counter(), {}, {}
+    for r in posts.itertuples():
+        for pair in bf.gap_pairs(r.message + " " + r.description, gaz):
+            occ[pair] += 1
+            post_sets.setdefault(pair, set()).add(r.post_id)
+            outlet_sets.setdefault(pair, set()).add(r.outlet)
+    expected = {p: (n, len(post_sets[p]), len(outlet_sets[p])) for p, n in occ.items() if n >= 5}
+    got = {r["pair"]: (r["occurrences"], r["posts"], r["outlets"])
+           for r in report.gazetteer_gaps(spark, sf001).collect()}
+    assert got == expected
