@@ -114,3 +114,58 @@ def outlet_post_volume(current: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("posts"),
         F.count("link").alias("with_link"),
     )
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) for the
+# archive queries, used to test the Spark jobs above.
+
+CURRENT_POSTS_SQL = """
+WITH versions AS (
+  SELECT post_id, CAST(count(DISTINCT fetched_at) AS BIGINT) AS versions
+  FROM page_posts GROUP BY post_id),
+latest AS (
+  SELECT *, row_number() OVER (PARTITION BY post_id ORDER BY fetched_at DESC) AS rn
+  FROM page_posts)
+SELECT l.post_id, o.outlet, l.page_id, l.message, l.description, l.caption, l.likes_count,
+       l.comments_count, l.shares_count, l.link, l.posted_at, l.fetched_at, v.versions
+FROM latest l
+JOIN versions v ON v.post_id = l.post_id
+LEFT JOIN outlets o ON o.page_id = l.page_id
+WHERE l.rn = 1
+"""
+
+NULL_FREE_POSTS_SQL = """
+WITH latest AS (
+  SELECT *, row_number() OVER (PARTITION BY post_id ORDER BY fetched_at DESC) AS rn
+  FROM page_posts)
+SELECT l.post_id, o.outlet, l.message, l.description, l.likes_count, l.comments_count,
+       l.shares_count, l.link, l.posted_at
+FROM latest l JOIN outlets o ON o.page_id = l.page_id
+WHERE l.rn = 1
+  AND l.post_id IS NOT NULL AND l.page_id IS NOT NULL AND l.page_name IS NOT NULL
+  AND l.message IS NOT NULL AND l.description IS NOT NULL AND l.caption IS NOT NULL
+  AND l.post_type IS NOT NULL AND l.status_type IS NOT NULL AND l.likes_count IS NOT NULL
+  AND l.comments_count IS NOT NULL AND l.shares_count IS NOT NULL AND l.love_count IS NOT NULL
+  AND l.wow_count IS NOT NULL AND l.haha_count IS NOT NULL AND l.sad_count IS NOT NULL
+  AND l.thankful_count IS NOT NULL AND l.angry_count IS NOT NULL AND l.link IS NOT NULL
+  AND l.picture IS NOT NULL AND l.posted_at IS NOT NULL
+"""
+
+ORPHAN_PAGE_POSTS_SQL = """
+SELECT page_id, CAST(count(DISTINCT post_id) AS BIGINT) AS posts, CAST(count(*) AS BIGINT) AS "rows",
+       min(posted_at) AS first_posted, max(posted_at) AS last_posted
+FROM page_posts
+WHERE page_id NOT IN (SELECT page_id FROM outlets)
+GROUP BY page_id
+"""
+
+OUTLET_POST_VOLUME_SQL = """
+WITH latest AS (
+  SELECT *, row_number() OVER (PARTITION BY post_id ORDER BY fetched_at DESC) AS rn
+  FROM page_posts)
+SELECT o.outlet, CAST(date_trunc('month', l.posted_at) AS DATE) AS month, l.post_type,
+       CAST(count(*) AS BIGINT) AS posts, CAST(count(l.link) AS BIGINT) AS with_link
+FROM latest l JOIN outlets o ON o.page_id = l.page_id
+WHERE l.rn = 1 AND l.posted_at IS NOT NULL
+GROUP BY ALL
+"""

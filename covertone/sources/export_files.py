@@ -276,3 +276,19 @@ def upsert_archive(archive_rows: DataFrame, ingested: DataFrame) -> DataFrame:
     row = F.struct(*[F.col(c) for c in UPSERT_COLUMNS if c != "post_id"])
     merged = both.groupBy("post_id").agg(F.max_by(row, order).alias("r"))
     return merged.select("post_id", "r.*")
+
+
+# Reference SQL (DuckDB dialect) for the literal comma split, used to test it.
+EXPORT_FIELDS_LITERAL_SQL = '''
+WITH pieces AS (
+  SELECT file_name, line_no, string_split(line, ',') AS p FROM export_lines)
+SELECT file_name, line_no,
+       replace(replace(p[1], '"' || chr(65279) || '""', ''), '"""', '') AS post_id,
+       p[4] AS message, p[5] AS description,
+       CASE WHEN regexp_full_match(p[9], '-?[0-9]+') THEN TRY_CAST(p[9] AS BIGINT) END AS likes,
+       CASE WHEN regexp_full_match(p[10], '-?[0-9]+') THEN TRY_CAST(p[10] AS BIGINT) END AS comments,
+       CASE WHEN regexp_full_match(p[11], '-?[0-9]+') THEN TRY_CAST(p[11] AS BIGINT) END AS shares,
+       p[18] AS link
+FROM pieces
+WHERE len(p) >= 18 AND NOT list_contains(p, 'NULL')
+'''
