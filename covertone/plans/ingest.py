@@ -166,3 +166,18 @@ def restartable_ingest(spark: SparkSession, data_dir: str, state_dir: str | None
     if out is None:
         return ex.export_ingest(t.export_lines.limit(0), t.outlets)
     return out
+
+
+def ingest_export_files(spark: SparkSession, paths: str | list[str], data_dir: str,
+                        root: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Ingest raw export CSV files (not yet stored as lines) with the manifest of ``data_dir``."""
+    from covertone.sources.raw_files import read_export_lines
+    t = Tables(spark, data_dir)
+    lines = read_export_lines(spark, paths, root)
+    parsed = ex.parsed_records(lines)
+    kept = ex.typed_records(parsed).withColumn("_base", ex.base_name(F.col("file_name"))) \
+        .join(ex.manifest_by_file(t.outlets), "_base", "left").select(*ex.INGEST_COLUMNS)
+    rejected = parsed.where((F.col("kind") == "record") & F.col("reason").isNotNull()) \
+        .select(*ex.QUARANTINE_COLUMNS)
+    kept_path, _ = write_ingest(kept, rejected, out_dir or work_dir(spark, "export_files_ingest"))
+    return read_ingested(spark, kept_path)
