@@ -75,33 +75,32 @@ def orphan_page_posts(page_posts: DataFrame, outlets: DataFrame) -> DataFrame:
 def engagement_growth(page_posts: DataFrame, outlets: DataFrame) -> DataFrame:
     """Engagement change between the first and latest fetch of re-fetched posts.
 
-    Versions (exact repeats collapsed) are gathered per post, which is bounded
-    by the number of fetches of one post, then ordered by fetch time.
+    Exact repeats collapse map-side (aggregation by post and fetch time); the
+    versions of a post are then streamed in fetch order by a window that
+    carries the previous non-null comment count, and one aggregation on the
+    same partitioning summarises each post. No post's versions are gathered
+    into one in-memory value.
     """
+    from pyspark.sql import Window
     versions = page_posts.groupBy("post_id", "fetched_at").agg(
         F.first("page_id").alias("page_id"),
         F.first("likes_count").alias("likes_count"),
         F.first("comments_count").alias("comments_count"),
     )
-    per_post = versions.groupBy("post_id").agg(
-        F.array_sort(F.collect_list(F.struct(
-            "fetched_at", "likes_count", "comments_count", "page_id"))).alias("v"),
-    ).where(F.size("v") >= 2)
-    nonnull = F.filter("v", lambda x: x["comments_count"].isNotNull())
-    pairs = F.arrays_zip(F.slice(nonnull, 1, F.greatest(F.size(nonnull) - 1, F.lit(0))),
-                         F.slice(nonnull, 2, F.greatest(F.size(nonnull) - 1, F.lit(0))))
-    first, last = F.col("v")[0], F.element_at("v", -1)
-    out = per_post.select(
-        "post_id",
-        first["page_id"].alias("page_id"),
-        F.size("v").cast("long").alias("versions"),
-        first["fetched_at"].alias("first_fetch"),
-        last["fetched_at"].alias("last_fetch"),
-        (last["likes_count"] - first["likes_count"]).alias("likes_gain"),
-        (last["comments_count"] - first["comments_count"]).alias("comments_gain"),
-        F.exists(pairs, lambda p: p["1"]["comments_count"] < p["0"]["comments_count"]).alias("decreased"),
-    )
-    return tag_outlets(out, outlets).select(
+    before = Window.partitionBy("post_id").orderBy("fetched_at") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    prev = F.last("comments_count", ignorenulls=True).over(before)
+    flagged = versions.withColumn("_fell", F.col("comments_count") < prev)
+    per_post = flagged.groupBy("post_id").agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.min_by("page_id", "fetched_at").alias("page_id"),
+        F.min("fetched_at").alias("first_fetch"),
+        F.max("fetched_at").alias("last_fetch"),
+        (F.max_by("likes_count", "fetched_at") - F.min_by("likes_count", "fetched_at")).alias("likes_gain"),
+        (F.max_by("comments_count", "fetched_at") - F.min_by("comments_count", "fetched_at")).alias("comments_gain"),
+        F.coalesce(F.max("_fell"), F.lit(False)).alias("decreased"),
+    ).where(F.col("versions") >= 2)
+    return tag_outlets(per_post, outlets).select(
         "post_id", "outlet", "versions", "first_fetch", "last_fetch",
         "likes_gain", "comments_gain", "decreased")
 

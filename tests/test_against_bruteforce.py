@@ -118,3 +118,26 @@ def test_gazetteer_gaps(spark, sf001, corpus):
     got = {r["pair"]: (r["occurrences"], r["posts"], r["outlets"])
            for r in report.gazetteer_gaps(spark, sf001).collect()}
     assert got == expected
+
+
+def test_engagement_growth(spark, sf001):
+    import pandas as pd
+    got = report.engagement_growth_between_fetches(spark, sf001).toPandas().set_index("post_id")
+    pp = pq.read_table(os.path.join(sf001, "page_posts.parquet")).to_pandas()
+    pp = pp.drop_duplicates(["post_id", "fetched_at"]).sort_values("fetched_at")
+    expected = 0
+    for pid, g in pp.groupby("post_id"):
+        if len(g) < 2:
+            continue
+        expected += 1
+        r = got.loc[pid]
+        counts = [x for x in g.comments_count if pd.notna(x)]
+        assert r.versions == len(g)
+        assert r.first_fetch == g.fetched_at.iloc[0] and r.last_fetch == g.fetched_at.iloc[-1]
+        assert bool(r.decreased) == any(b < a for a, b in zip(counts, counts[1:]))
+        first, last = g.iloc[0], g.iloc[-1]
+        if pd.isna(first.comments_count) or pd.isna(last.comments_count):
+            assert pd.isna(r.comments_gain)
+        else:
+            assert r.comments_gain == last.comments_count - first.comments_count
+    assert len(got) == expected
