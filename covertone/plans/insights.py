@@ -86,6 +86,31 @@ def person_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg("comments_count").alias("avg_comments"), F.avg("shares_count").alias("avg_shares"))
 
 
+# Day reactions beyond likes became available on the platform.
+REACTIONS_START = dt.date(2016, 2, 24)
+
+
+def person_reaction_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How audiences react to posts naming each person, per outlet.
+
+    Over report posts published on or after the day reactions began: posts
+    naming the person (each once), the summed reactions of those posts, and
+    the angry and love shares of all reactions (null when there are none).
+    """
+    from covertone.sources.archive import REACTIONS
+    c = Corpus(spark, data_dir)
+    posts = c.posts.where(F.to_date("posted_at") >= F.lit(REACTIONS_START)).select("post_id")
+    reactions = c.current.select("post_id", *REACTIONS)
+    named = c.mentions.select("post_id", "outlet", "person").distinct()
+    j = named.join(posts, "post_id").join(reactions, "post_id")
+    sums = [F.sum(F.coalesce(r, F.lit(0))).cast("long").alias(r.replace("_count", "")) for r in REACTIONS]
+    agg = j.groupBy("outlet", "person").agg(F.count(F.lit(1)).alias("posts"), *sums)
+    total = sum((F.col(r.replace("_count", "")) for r in REACTIONS), F.lit(0))
+    return agg.select("outlet", "person", "posts", *[r.replace("_count", "") for r in REACTIONS],
+                      F.try_divide(F.col("angry").cast("double"), total).alias("angry_share"),
+                      F.try_divide(F.col("love").cast("double"), total).alias("love_share"))
+
+
 def cross_outlet_person_tone(spark: SparkSession, data_dir: str) -> DataFrame:
     a = Corpus(spark, data_dir).average_polarity
     agg = a.groupBy("person").agg(

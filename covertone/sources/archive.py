@@ -21,6 +21,9 @@ CURRENT_COLUMNS = (
     "fetched_at", "versions",
 )
 
+# Reaction counts of a post (zero before reactions existed).
+REACTIONS = ("love_count", "wow_count", "haha_count", "sad_count", "thankful_count", "angry_count")
+
 # Columns carried from the chosen version besides the key.
 _CARRIED = tuple(c for c in EXPORT_FIELDS if c != "post_id") + ("fetched_at",)
 
@@ -50,7 +53,7 @@ def tag_outlets(df: DataFrame, outlets: DataFrame, how: str = "left") -> DataFra
 def current_posts(page_posts: DataFrame, outlets: DataFrame) -> DataFrame:
     """Latest fetched version of each post, tagged with its outlet (null if unlisted)."""
     latest = tag_outlets(latest_versions(page_posts), outlets)
-    return latest.select(*CURRENT_COLUMNS, "post_type", "complete")
+    return latest.select(*CURRENT_COLUMNS, "post_type", "complete", *REACTIONS)
 
 
 def null_free_posts(page_posts: DataFrame, outlets: DataFrame) -> DataFrame:

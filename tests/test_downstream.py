@@ -62,3 +62,25 @@ def test_article_fetch_coverage(spark, sf001):
         r = got.loc[outlet]
         assert (r.posts, r.linked, r.stored, r.ok) == (len(g), len(elig), len(stored), len(ok))
         assert r.ok_share == pytest.approx(len(ok) / len(g))
+
+
+def test_person_reaction_mix(spark, sf001):
+    from covertone.plans import insights
+    c = Corpus(spark, sf001)
+    named = c.mentions.select("post_id", "outlet", "person").distinct().toPandas()
+    posts = report.null_free_posts(spark, sf001).toPandas()
+    posts = posts[posts.posted_at >= pd.Timestamp("2016-02-24")]
+    pp = pq.read_table(os.path.join(sf001, "page_posts.parquet")).to_pandas()
+    latest = pp.sort_values("fetched_at").groupby("post_id").tail(1).set_index("post_id")
+    j = named[named.post_id.isin(posts.post_id)]
+    got = insights.person_reaction_mix(spark, sf001).toPandas().set_index(["outlet", "person"])
+    assert len(got) == len(j.groupby(["outlet", "person"]))
+    for (outlet, person), g in j.groupby(["outlet", "person"]):
+        rows = latest.loc[g.post_id]
+        r = got.loc[(outlet, person)]
+        assert r.posts == len(g)
+        assert r.angry == rows.angry_count.fillna(0).sum()
+        total = sum(rows[c].fillna(0).sum() for c in ("love_count", "wow_count", "haha_count",
+                                                      "sad_count", "thankful_count", "angry_count"))
+        if total:
+            assert r.angry_share == pytest.approx(rows.angry_count.fillna(0).sum() / total)
