@@ -3,7 +3,7 @@
 Both graph algorithms are iterative DataFrame jobs: each round is a join of
 edges to the current values and an aggregation, partitioned by node. Lineage
 is cut every few rounds with ``checkpoint()`` into the shared checkpoint
-folder, and convergence is tested on the checkpointed values, so the driver
+folder, and convergence is tested on the checkpointed values, so Spark's driver
 only ever receives one number per test.
 """
 

@@ -16,7 +16,7 @@ from covertone.sources.tables import Tables
 def write_ingest(kept: DataFrame, rejected: DataFrame, out_dir: str) -> tuple[str, str]:
     """Write kept records partitioned by outlet and the quarantine; return both paths."""
     kept_path, bad_path = os.path.join(out_dir, "posts"), os.path.join(out_dir, "quarantine")
-    kept.write.mode("overwrite").partitionBy("outlet").parquet(kept_path)
+    kept.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("outlet").parquet(kept_path)
     rejected.write.mode("overwrite").parquet(bad_path)
     return kept_path, bad_path
 

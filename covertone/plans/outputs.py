@@ -19,7 +19,7 @@ REPORT_COLUMNS = ("outlet", "rank", "person", "mentions", "avg_polarity")
 
 def write_by_outlet(df: DataFrame, path: str) -> DataFrame:
     """Replace ``path`` with ``df`` partitioned by outlet; returns the stored table."""
-    df.write.mode("overwrite").partitionBy("outlet").parquet(path)
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("outlet").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

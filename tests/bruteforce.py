@@ -1,6 +1,6 @@
 """Plain-Python statements of the text rules, used as test oracles.
 
-They run row by row on the driver over small inputs; the library computes the
+They run row by row in plain Python over small inputs; the library computes the
 same things as Spark jobs.
 """
 
