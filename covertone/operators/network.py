@@ -31,8 +31,8 @@ def co_mention_pairs(mentions: DataFrame) -> DataFrame:
     return exploded.groupBy("outlet", "person_a", "person_b").agg(F.count(F.lit(1)).alias("posts"))
 
 
-def pagerank(pairs: DataFrame, damping: float = 0.85, tol: float = 1e-13,
-             max_rounds: int = 300, rounds_per_check: int = 10) -> DataFrame:
+def pagerank(pairs: DataFrame, damping: float = 0.85, tol: float = 1e-12,
+             max_rounds: int = 300, rounds_per_check: int = 5) -> DataFrame:
     """PageRank of every node of each outlet's weighted, undirected co-mention graph.
 
     score(v) = (1 - d)/n + d * sum_u score(u) * w(u, v) / W(u), n nodes per outlet.
@@ -43,25 +43,27 @@ def pagerank(pairs: DataFrame, damping: float = 0.85, tol: float = 1e-13,
         .unionByName(pairs.select("outlet", F.col("person_b").alias("src"),
                                   F.col("person_a").alias("dst"), w.alias("w")))
     totals = edges.groupBy("outlet", "src").agg(F.sum("w").alias("_wt"))
-    edges = cut_lineage(edges.join(totals, ["outlet", "src"]).select(
-        "outlet", "src", "dst", (F.col("w") / F.col("_wt")).alias("p")))
-    nodes = edges.select("outlet", F.col("src").alias("person")).distinct()
+    nodes = totals.select("outlet", F.col("src").alias("person"))
     counts = nodes.groupBy("outlet").agg(F.count(F.lit(1)).alias("n"))
-    base = cut_lineage(nodes.join(counts, "outlet").select(
-        "outlet", "person", (F.lit(1.0 - damping) / F.col("n")).alias("teleport"),
-        (F.lit(1.0) / F.col("n")).alias("score")))
-    scores = base
+    teleport = (F.lit(1.0 - damping) / F.col("n")).alias("teleport")
+    # Every node of an undirected graph receives from its neighbours, so each
+    # edge carries its destination's teleport term and a round is one join of
+    # edges to scores plus one aggregation. Edges are stored partitioned by
+    # source, so each round shuffles only the scores.
+    edges = cut_lineage(
+        edges.join(totals, ["outlet", "src"]).join(counts, "outlet")
+        .select("outlet", "src", "dst", (F.col("w") / F.col("_wt")).alias("p"), teleport)
+        .repartition("outlet", "src"))
+    scores = cut_lineage(nodes.join(counts, "outlet").select(
+        "outlet", "person", (F.lit(1.0) / F.col("n")).alias("score")))
     rounds = 0
     while rounds < max_rounds:
         prev = scores
         for _ in range(rounds_per_check):
-            contrib = edges.join(scores.select("outlet", F.col("person").alias("src"), "score"),
-                                 ["outlet", "src"]) \
+            scores = edges.join(scores.select("outlet", F.col("person").alias("src"), "score"),
+                                ["outlet", "src"]) \
                 .groupBy("outlet", F.col("dst").alias("person")).agg(
-                    F.sum(F.col("score") * F.col("p")).alias("_in"))
-            scores = base.select("outlet", "person", "teleport").join(contrib, ["outlet", "person"], "left") \
-                .select("outlet", "person", "teleport",
-                        (F.col("teleport") + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("score"))
+                    (F.first("teleport") + F.lit(damping) * F.sum(F.col("score") * F.col("p"))).alias("score"))
         rounds += rounds_per_check
         scores = cut_lineage(scores)
         change = scores.join(prev.select("outlet", "person", F.col("score").alias("_old")),
