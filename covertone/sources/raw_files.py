@@ -42,3 +42,21 @@ def _literal(text: str) -> str:
     """``text`` as a regular expression matching itself."""
     import re
     return re.escape(text)
+
+
+def read_export_csv(spark: SparkSession, paths: str | list[str], width: int = 20) -> DataFrame:
+    """Export files through Spark's CSV reader: ``file_name`` plus fields ``f1``..``f<width>``.
+
+    Quoted fields may span lines (``multiLine``), which makes each file a
+    single split, so this path suits moderate files; the line-based ingest
+    scales to any file size. Records of another width land in ``_corrupt``
+    and header records are kept as rows, for the caller to drop.
+    """
+    schema = ", ".join([f"f{i} string" for i in range(1, width + 1)] + ["_corrupt string"])
+    df = (spark.read.schema(schema)
+          .option("multiLine", True).option("quote", '"').option("escape", '"')
+          .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_corrupt")
+          .option("nullValue", "\u0000").option("emptyValue", "")
+          .csv(paths))
+    return df.select(F.col("_metadata.file_path").alias("file_name"), *[f"f{i}" for i in range(1, width + 1)],
+                     "_corrupt")

@@ -49,3 +49,28 @@ def test_raw_lines_feed_ingest(spark, sf001):
     outlets = spark.read.parquet(os.path.join(sf001, "outlets.parquet"))
     stored = spark.read.parquet(os.path.join(sf001, "export_lines.parquet"))
     assert ex.export_ingest(raw, outlets).count() == ex.export_ingest(stored, outlets).count()
+
+
+def test_csv_reader_path_agrees_on_clean_records(spark, sf001):
+    import pyarrow.parquet as pq
+    from pyspark.sql import functions as F
+    from covertone.sources.raw_files import read_export_csv
+    lines = pq.read_table(os.path.join(sf001, "export_lines.parquet")).to_pandas()
+    root = tempfile.mkdtemp(prefix="covertone-csv-")
+    for name, g in lines.groupby("file_name"):
+        path = os.path.join(root, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", newline="", encoding="utf-8") as f:
+            f.write("".join(line + "\n" for line in g.sort_values("line_no").line))
+    rows = read_export_csv(spark, os.path.join(root, "dumps", "*", "*", "*.csv"))
+    fields = [F.col(f"f{i}") for i in range(1, 21)]
+    clean = rows.where(F.col("_corrupt").isNull() & F.col("f20").isNotNull()
+                       & ~F.exists(F.array(*fields), lambda x: F.coalesce(x == "NULL", F.lit(False)))
+                       & (F.translate("f1", "\ufeff\"", "") != "id"))
+    got = sorted(r[0] for r in clean.select(F.translate("f1", "\ufeff\"", "")).collect())
+    stored = spark.read.parquet(os.path.join(sf001, "export_lines.parquet"))
+    outlets = spark.read.parquet(os.path.join(sf001, "outlets.parquet"))
+    want = sorted(r[0] for r in ex.export_ingest(stored, outlets).select("post_id").collect())
+    # The CSV reader cannot tell a quoted "NULL" from a bare one, so it keeps a
+    # few more records; every record the line-based ingest keeps is among them.
+    assert not (set(want) - set(got))
