@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from covertone.session import work_dir
+from covertone.session import cut_lineage, work_dir
 from covertone.sources import export_files as ex
 from covertone.sources.tables import Tables
 
@@ -28,7 +28,8 @@ def read_ingested(spark: SparkSession, kept_path: str) -> DataFrame:
 def export_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Kept, typed export records; writes them (by outlet) and the quarantine."""
     t = Tables(spark, data_dir)
-    parsed = ex.parsed_records(t.export_lines)
+    # Both outputs read the parsed records; materialise them once.
+    parsed = cut_lineage(ex.parsed_records(t.export_lines))
     kept = ex.typed_records(parsed).withColumn("_base", ex.base_name(F.col("file_name"))) \
         .join(ex.manifest_by_file(t.outlets), "_base", "left").select(*ex.INGEST_COLUMNS)
     rejected = parsed.where((F.col("kind") == "record") & F.col("reason").isNotNull()) \
@@ -116,7 +117,7 @@ class IncrementalIngest:
     def run_batch(self, export_lines: DataFrame, outlets: DataFrame, files: list[str]) -> str:
         key = _batch_key(files)
         chosen = export_lines.where(F.col("file_name").isin(files))
-        parsed = ex.parsed_records(chosen)
+        parsed = cut_lineage(ex.parsed_records(chosen))
         kept = ex.typed_records(parsed).withColumn("_base", ex.base_name(F.col("file_name"))) \
             .join(ex.manifest_by_file(outlets), "_base", "left").select(*ex.INGEST_COLUMNS)
         rejected = parsed.where((F.col("kind") == "record") & F.col("reason").isNotNull()) \
@@ -174,7 +175,7 @@ def ingest_export_files(spark: SparkSession, paths: str | list[str], data_dir: s
     from covertone.sources.raw_files import read_export_lines
     t = Tables(spark, data_dir)
     lines = read_export_lines(spark, paths, root)
-    parsed = ex.parsed_records(lines)
+    parsed = cut_lineage(ex.parsed_records(lines))
     kept = ex.typed_records(parsed).withColumn("_base", ex.base_name(F.col("file_name"))) \
         .join(ex.manifest_by_file(t.outlets), "_base", "left").select(*ex.INGEST_COLUMNS)
     rejected = parsed.where((F.col("kind") == "record") & F.col("reason").isNotNull()) \

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from covertone.operators import coverage
 from covertone.plans import ingest as ingest_jobs
 from covertone.plans.corpus import Corpus
-from covertone.session import work_dir
+from covertone.session import cut_lineage, work_dir
 from covertone.sources import export_files as ex
 from covertone.sources.tables import Tables, broadcast_if_small
 
@@ -66,7 +66,7 @@ def outlet_report_run(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     root = out_dir or work_dir(spark, "outlet_report_run")
     t = Tables(spark, data_dir)
-    parsed = ex.parsed_records(t.export_lines)
+    parsed = cut_lineage(ex.parsed_records(t.export_lines))
     kept = ex.typed_records(parsed).withColumn("_base", ex.base_name(F.col("file_name"))) \
         .join(ex.manifest_by_file(t.outlets), "_base", "left").select(*ex.INGEST_COLUMNS)
     rejected = parsed.where((F.col("kind") == "record") & F.col("reason").isNotNull()) \
