@@ -111,6 +111,46 @@ def person_reaction_mix(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.try_divide(F.col("love").cast("double"), total).alias("love_share"))
 
 
+def outlet_link_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Engagement of report posts by linked host: own-site articles against other hosts.
+
+    outlet, host, own, posts, avg_likes, avg_comments, avg_shares.
+    """
+    from covertone.functions.text import link_host
+    c = Corpus(spark, data_dir)
+    homes = c.tables.outlets.select("outlet", "home_host")
+    from covertone.sources.tables import broadcast_if_small
+    posts = c.posts.where(F.col("link").isNotNull()).withColumn("host", link_host(F.col("link")))
+    agg = posts.groupBy("outlet", "host").agg(
+        F.count(F.lit(1)).alias("posts"), F.avg("likes_count").alias("avg_likes"),
+        F.avg("comments_count").alias("avg_comments"), F.avg("shares_count").alias("avg_shares"))
+    out = agg.join(broadcast_if_small(homes), "outlet", "left")
+    return out.select("outlet", "host", F.coalesce(F.col("host") == F.col("home_host"), F.lit(False)).alias("own"),
+                      "posts", "avg_likes", "avg_comments", "avg_shares")
+
+
+def person_weekly_tone(spark: SparkSession, data_dir: str, weeks: int = 4) -> DataFrame:
+    """Weekly mention counts and tone per outlet and person, with a rolling mean.
+
+    week = Monday of the posting week; rolling_avg_polarity is the
+    mention-weighted tone over the ``weeks`` weeks ending with this one (weeks
+    without mentions contribute nothing). The window is per (outlet, person),
+    ordered by week, so it streams each person's weeks.
+    """
+    from pyspark.sql import Window
+    m = _mentions_dated(Corpus(spark, data_dir)).withColumn(
+        "week", F.date_trunc("week", F.col("posted_at")).cast("date"))
+    weekly = m.groupBy("outlet", "person", "week").agg(
+        F.count(F.lit(1)).alias("mentions"),
+        F.sum(F.col("polarity").cast(coverage.EXACT)).alias("_sum"))
+    day = F.unix_date("week")
+    span = Window.partitionBy("outlet", "person").orderBy(day).rangeBetween(-7 * (weeks - 1), 0)
+    return weekly.select(
+        "outlet", "person", "week", "mentions",
+        (F.col("_sum") / F.col("mentions")).cast("double").alias("avg_polarity"),
+        (F.sum("_sum").over(span) / F.sum("mentions").over(span)).cast("double").alias("rolling_avg_polarity"))
+
+
 def cross_outlet_person_tone(spark: SparkSession, data_dir: str) -> DataFrame:
     a = Corpus(spark, data_dir).average_polarity
     agg = a.groupBy("person").agg(

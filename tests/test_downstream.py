@@ -84,3 +84,35 @@ def test_person_reaction_mix(spark, sf001):
                                                       "sad_count", "thankful_count", "angry_count"))
         if total:
             assert r.angry_share == pytest.approx(rows.angry_count.fillna(0).sum() / total)
+
+
+def test_outlet_link_engagement(spark, sf001):
+    from covertone.plans import insights
+    posts = report.null_free_posts(spark, sf001).toPandas()
+    homes = pq.read_table(os.path.join(sf001, "outlets.parquet")).to_pandas().set_index("outlet").home_host
+    posts["host"] = posts.link.map(lambda u: re.sub(r"^www\.", "", (re.search(r"://([^/?]*)", u) or [None, ""])[1].lower()))
+    got = insights.outlet_link_engagement(spark, sf001).toPandas().set_index(["outlet", "host"])
+    assert len(got) == len(posts.groupby(["outlet", "host"]))
+    for (outlet, host), g in posts.groupby(["outlet", "host"]):
+        r = got.loc[(outlet, host)]
+        assert r.posts == len(g) and bool(r.own) == (host == homes[outlet])
+        assert r.avg_comments == pytest.approx(g.comments_count.mean())
+
+
+def test_person_weekly_tone(spark, sf001):
+    from covertone.plans import insights
+    c = Corpus(spark, sf001)
+    m = c.mentions_pol.join(c.posts.select("post_id", "posted_at"), "post_id").toPandas()
+    m["week"] = (m.posted_at - pd.to_timedelta(m.posted_at.dt.weekday, unit="D")).dt.normalize()
+    got = insights.person_weekly_tone(spark, sf001).toPandas()
+    got["week"] = pd.to_datetime(got.week)
+    got = got.set_index(["outlet", "person", "week"])
+    weekly = m.groupby(["outlet", "person", "week"]).polarity.agg(["count", "sum"])
+    assert len(got) == len(weekly)
+    for (outlet, person, week), w in weekly.iterrows():
+        r = got.loc[(outlet, person, week)]
+        assert r.mentions == w["count"]
+        assert r.avg_polarity == pytest.approx(w["sum"] / w["count"], abs=1e-12)
+        near = weekly.loc[(outlet, person)]
+        near = near[(near.index <= week) & (near.index > week - pd.Timedelta(weeks=4))]
+        assert r.rolling_avg_polarity == pytest.approx(near["sum"].sum() / near["count"].sum(), abs=1e-12)
