@@ -172,6 +172,8 @@ def person_tone_divergence(spark: SparkSession, data_dir: str, min_mentions: int
         F.min_by("outlet", F.struct((-F.col("avg_polarity")).alias("neg"), "outlet")).alias("high_outlet"),
         F.min("avg_polarity").alias("_lo"), F.max("avg_polarity").alias("_hi"))
     agg = agg.where(F.col("_n") >= 2).withColumn("spread", F.col("_hi") - F.col("_lo"))
+    # A global top-k (Spark keeps k rows per task, then merges); the rank is
+    # then numbered over those k rows only.
     ranked = agg.orderBy(F.desc("spread"), F.asc("person")).limit(top)
     from pyspark.sql import Window
     ranked = ranked.withColumn("rank", F.row_number().over(
