@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -104,7 +105,7 @@ class IncrementalIngest:
     def committed(self) -> DataFrame | None:
         try:
             return self.spark.read.parquet(self.committed_dir)
-        except Exception:  # no batch committed yet
+        except AnalysisException:  # no batch committed yet: the folder does not exist
             return None
 
     def pending_files(self, export_lines: DataFrame) -> list[str]:

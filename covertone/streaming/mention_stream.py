@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,7 +45,7 @@ class MentionState:
     def last_committed(self, before: int | None = None) -> int | None:
         try:
             commits = self.spark.read.parquet(os.path.join(self.state_dir, "commits"))
-        except Exception:  # nothing committed yet
+        except AnalysisException:  # nothing committed yet: the folder does not exist
             return None
         if before is not None:
             commits = commits.where(F.col("v") < before)
