@@ -109,3 +109,15 @@ def test_components_follow_chains(spark):
     got = {r["name"]: r["cluster"] for r in network.connected_components(nodes, links).collect()}
     assert got["Bee"] == got["Ann Bee"] == "A. Bee"
     assert got["Cy"] == "Cy"
+
+
+def test_ingest_independent_of_chunk_size(spark, sf001, monkeypatch):
+    t = Tables(spark, sf001)
+    cols = list(ex.INGEST_COLUMNS)
+    default = ex.export_ingest(t.export_lines, t.outlets).select(cols)
+    monkeypatch.setattr(ex, "CHUNK_LINES", 5)
+    small = ex.export_ingest(t.export_lines, t.outlets).select(cols)
+    assert small.exceptAll(default).count() == 0 and default.exceptAll(small).count() == 0
+    bad_small = ex.export_quarantine(t.export_lines)
+    monkeypatch.setattr(ex, "CHUNK_LINES", 1 << 16)
+    assert bad_small.exceptAll(ex.export_quarantine(t.export_lines)).count() == 0
