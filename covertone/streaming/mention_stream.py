@@ -9,8 +9,12 @@ Each micro-batch (``foreachBatch``):
 3. adds the new contributions and subtracts the replaced ones from the stored
    per-(outlet, person) totals. Sums are ``decimal(38, 18)``, so adding and
    subtracting is exact and the final totals equal a batch run's;
-4. writes the new post state, totals and report as version ``v=<batch_id>``
-   and then a commit marker.
+4. writes the changed posts' new state as a delta ``posts/v=<batch_id>``
+   (only posts touched by the batch), the totals and the report as version
+   ``v=<batch_id>``, and then a commit marker. A post's current state is its
+   row in the latest committed delta that holds it; a batch looks up only its
+   own posts (a semi-join on the batch's keys), so per-batch writes stay
+   proportional to the batch.
 
 A restarted query replays its last uncommitted micro-batch with the same id
 and input; the replay starts again from the last committed version, so nothing
@@ -52,10 +56,17 @@ class MentionState:
         v = commits.agg(F.max("v")).first()[0]
         return None if v is None else int(v)
 
-    def posts(self, version: int | None) -> DataFrame:
+    def posts(self, version: int | None, keys: DataFrame | None = None) -> DataFrame:
+        """Current state of posts as of ``version`` (optionally only those in ``keys``)."""
+        empty = self.spark.createDataFrame([], f"post_id string, fetched_at timestamp_ntz, contrib {_CONTRIB}")
         if version is None:
-            return self.spark.createDataFrame([], f"post_id string, fetched_at timestamp_ntz, contrib {_CONTRIB}")
-        return self.spark.read.parquet(self._path("posts", version))
+            return empty
+        deltas = self.spark.read.parquet(os.path.join(self.state_dir, "posts")).where(F.col("v") <= version)
+        if keys is not None:
+            deltas = deltas.join(keys, "post_id", "left_semi")
+        latest = deltas.groupBy("post_id").agg(
+            F.max_by(F.struct("fetched_at", "contrib"), F.col("v")).alias("s"))
+        return latest.select("post_id", "s.fetched_at", "s.contrib")
 
     def totals(self, version: int | None) -> DataFrame:
         if version is None:
@@ -85,8 +96,8 @@ def apply_batch(state: MentionState, batch: DataFrame, batch_id: int, outlets: D
                 gazetteer: DataFrame, lexicon: DataFrame, shape: entities.DictionaryShape,
                 report_k: int = 200) -> None:
     prev = state.last_committed(before=batch_id)
-    old_posts = state.posts(prev)
     latest = archive.tag_outlets(archive.latest_versions(batch), outlets)
+    old_posts = state.posts(prev, keys=latest.select("post_id"))
     newer = latest.join(old_posts.select("post_id", F.col("fetched_at").alias("_old_ts"),
                                          F.col("contrib").alias("_old")), "post_id", "left") \
         .where(F.col("_old_ts").isNull() | (F.col("fetched_at") > F.col("_old_ts")))
@@ -109,10 +120,9 @@ def apply_batch(state: MentionState, batch: DataFrame, batch_id: int, outlets: D
          F.coalesce("_ds", F.lit(0)).cast("decimal(37,18)")).cast(coverage.EXACT).alias("polarity_sum"),
     ).where(F.col("mentions") > 0)
 
-    kept = old_posts.join(newer.select("post_id"), "post_id", "left_anti")
     fresh = new_rows.select("post_id", "fetched_at",
                             F.coalesce("contrib", F.array().cast(_CONTRIB)).alias("contrib"))
-    kept.unionByName(fresh).write.mode("overwrite").parquet(state._path("posts", batch_id))
+    fresh.write.mode("overwrite").parquet(state._path("posts", batch_id))
     totals.write.mode("overwrite").parquet(state._path("totals", batch_id))
     stored = state.totals(batch_id)
     report_of(stored, report_k).write.mode("overwrite").parquet(state._path("report", batch_id))
