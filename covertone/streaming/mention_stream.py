@@ -56,12 +56,28 @@ class MentionState:
         v = commits.agg(F.max("v")).first()[0]
         return None if v is None else int(v)
 
+    def last_snapshot(self, upto: int) -> int | None:
+        try:
+            marks = self.spark.read.parquet(os.path.join(self.state_dir, "snapshot_marks"))
+        except AnalysisException:  # no snapshot yet: the folder does not exist
+            return None
+        v = marks.where(F.col("v") <= upto).agg(F.max("v")).first()[0]
+        return None if v is None else int(v)
+
     def posts(self, version: int | None, keys: DataFrame | None = None) -> DataFrame:
-        """Current state of posts as of ``version`` (optionally only those in ``keys``)."""
+        """Current state of posts as of ``version`` (optionally only those in ``keys``).
+
+        Reads the latest snapshot at or before ``version`` plus the deltas
+        after it, so a lookup never scans the whole history.
+        """
         empty = self.spark.createDataFrame([], f"post_id string, fetched_at timestamp_ntz, contrib {_CONTRIB}")
         if version is None:
             return empty
+        snap = self.last_snapshot(version)
         deltas = self.spark.read.parquet(os.path.join(self.state_dir, "posts")).where(F.col("v") <= version)
+        if snap is not None:
+            base = self.spark.read.parquet(self._path("snapshots", snap)).withColumn("v", F.lit(snap))
+            deltas = base.unionByName(deltas.where(F.col("v") > snap))
         if keys is not None:
             deltas = deltas.join(keys, "post_id", "left_semi")
         latest = deltas.groupBy("post_id").agg(
@@ -78,6 +94,12 @@ class MentionState:
         marker = self.spark.createDataFrame([(version,)], "committed int")
         marker.write.mode("overwrite").parquet(self._path("commits", version))
 
+    def snapshot(self, version: int) -> None:
+        """Store the full post state as of a committed ``version``, then mark it."""
+        self.posts(version).write.mode("overwrite").parquet(self._path("snapshots", version))
+        marker = self.spark.createDataFrame([(version,)], "snapshot int")
+        marker.write.mode("overwrite").parquet(self._path("snapshot_marks", version))
+
 
 def contributions(posts: DataFrame, gazetteer: DataFrame, lexicon: DataFrame,
                   shape: entities.DictionaryShape) -> DataFrame:
@@ -94,7 +116,7 @@ def contributions(posts: DataFrame, gazetteer: DataFrame, lexicon: DataFrame,
 
 def apply_batch(state: MentionState, batch: DataFrame, batch_id: int, outlets: DataFrame,
                 gazetteer: DataFrame, lexicon: DataFrame, shape: entities.DictionaryShape,
-                report_k: int = 200) -> None:
+                report_k: int = 200, snapshot_every: int = 20) -> None:
     prev = state.last_committed(before=batch_id)
     latest = archive.tag_outlets(archive.latest_versions(batch), outlets)
     old_posts = state.posts(prev, keys=latest.select("post_id"))
@@ -127,6 +149,8 @@ def apply_batch(state: MentionState, batch: DataFrame, batch_id: int, outlets: D
     stored = state.totals(batch_id)
     report_of(stored, report_k).write.mode("overwrite").parquet(state._path("report", batch_id))
     state.commit(batch_id)
+    if snapshot_every and batch_id > 0 and batch_id % snapshot_every == 0:
+        state.snapshot(batch_id)
 
 
 def report_of(totals: DataFrame, k: int = 200) -> DataFrame:
