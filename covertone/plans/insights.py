@@ -204,8 +204,11 @@ def name_variant_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ sketches
 
 
-def approx_distinct_people(spark: SparkSession, data_dir: str, lg_k: int = 12) -> DataFrame:
-    """Distinct people per outlet from mergeable HLL sketches (exact while small)."""
+def approx_distinct_people(spark: SparkSession, data_dir: str, lg_k: int = 14) -> DataFrame:
+    """Distinct people per outlet from mergeable HLL sketches (exact while small).
+
+    lgK 14 gives about 0.8% relative standard error at 16 KB per sketch.
+    """
     m = Corpus(spark, data_dir).mentions
     return m.groupBy("outlet").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("person", lg_k)).cast("long").alias("people_estimate"))
