@@ -121,3 +121,18 @@ def test_ingest_independent_of_chunk_size(spark, sf001, monkeypatch):
     bad_small = ex.export_quarantine(t.export_lines)
     monkeypatch.setattr(ex, "CHUNK_LINES", 1 << 16)
     assert bad_small.exceptAll(ex.export_quarantine(t.export_lines)).count() == 0
+
+
+def test_depth_search_and_per_outlet_models(spark, sf001):
+    tune = model.engagement_depth_tuning(spark, sf001).toPandas().sort_values("depth")
+    assert list(tune.depth) == [2, 3, 4, 5, 6, 8]
+    assert tune.chosen.sum() == 1
+    best = tune.sort_values(["cv_rmse", "depth"]).depth.iloc[0]
+    assert tune[tune.chosen].depth.iloc[0] == best
+    per = model.engagement_model_per_outlet(spark, sf001).toPandas()
+    split = model.train_test_split(spark, sf001).toPandas()
+    feats = model.engagement_features(spark, sf001).toPandas().merge(split, on="post_id")
+    sizes = feats.groupby(["outlet", "side"]).size().unstack(fill_value=0)
+    for r in per.itertuples():
+        assert (r.train_rows, r.test_rows) == (sizes.loc[r.outlet, "train"], sizes.loc[r.outlet, "test"])
+        assert r.rmse >= 0 and r.mean_rmse >= 0
