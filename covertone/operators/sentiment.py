@@ -40,9 +40,9 @@ def _scored_tokens(texts: DataFrame, lexicon: DataFrame, keys: list[str],
     """Hit tokens with their adjusted ``pol``/``subj``, plus one placeholder row
     (``hit`` false) per text, so every text keeps a row."""
     words, boosts, negators = lexicon_entries(lexicon)
-    words = broadcast_if_small(words)
-    boosts = broadcast_if_small(boosts)
-    negators = broadcast_if_small(negators)
+    words = broadcast_if_small(words, bounded_by=lexicon)
+    boosts = broadcast_if_small(boosts, bounded_by=lexicon)
+    negators = broadcast_if_small(negators, bounded_by=lexicon)
 
     toks = F.col("_t")
     neighbours = F.transform(
@@ -97,7 +97,7 @@ def score_texts(texts: DataFrame, lexicon: DataFrame, keys: list[str],
 def lexicon_coverage(texts: DataFrame, scores: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Per outlet: posts, posts without hits, letter tokens, lexicon-word tokens, their share."""
     words, _, _ = lexicon_entries(lexicon)
-    words = broadcast_if_small(words.select("word"))
+    words = broadcast_if_small(words.select("word"), bounded_by=lexicon)
     toks = (texts.select("outlet", "post_id", F.explode(lower_tokens(F.col("text"))).alias("word"))
             .where(F.col("word").rlike(r"\p{L}")))
     tok_counts = toks.join(words.select("word", F.lit(1).alias("is_word")), "word", "left") \

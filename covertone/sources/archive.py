@@ -46,7 +46,7 @@ def latest_versions(page_posts: DataFrame) -> DataFrame:
 
 def tag_outlets(df: DataFrame, outlets: DataFrame, how: str = "left") -> DataFrame:
     """Attach ``outlet`` by ``page_id`` from the manifest (a small, checked broadcast)."""
-    manifest = broadcast_if_small(outlets.select("page_id", "outlet"))
+    manifest = broadcast_if_small(outlets.select("page_id", "outlet"), bounded_by=outlets)
     return df.join(manifest, "page_id", how)
 
 
@@ -66,7 +66,8 @@ def null_free_posts(page_posts: DataFrame, outlets: DataFrame) -> DataFrame:
 
 def orphan_page_posts(page_posts: DataFrame, outlets: DataFrame) -> DataFrame:
     """Archive rows from pages missing from the manifest, summarised per page."""
-    orphans = page_posts.join(broadcast_if_small(outlets.select("page_id")), "page_id", "left_anti")
+    orphans = page_posts.join(broadcast_if_small(outlets.select("page_id"), bounded_by=outlets),
+                              "page_id", "left_anti")
     return orphans.groupBy("page_id").agg(
         F.count_distinct("post_id").alias("posts"),
         F.count(F.lit(1)).alias("rows"),

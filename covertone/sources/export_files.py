@@ -151,7 +151,8 @@ def typed_records(parsed: DataFrame) -> DataFrame:
 
 def manifest_by_file(outlets: DataFrame) -> DataFrame:
     return broadcast_if_small(outlets.select(
-        F.col("export_file").alias("_base"), "outlet", F.col("page_id").alias("manifest_page_id")))
+        F.col("export_file").alias("_base"), "outlet", F.col("page_id").alias("manifest_page_id")),
+        bounded_by=outlets)
 
 
 def export_ingest(export_lines: DataFrame, outlets: DataFrame) -> DataFrame:

@@ -60,10 +60,15 @@ def checked_rows(df: DataFrame) -> int:
     return _ROW_COUNTS[key]
 
 
-def broadcast_if_small(df: DataFrame, limit_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def broadcast_if_small(df: DataFrame, limit_rows: int = BROADCAST_ROW_LIMIT,
+                       bounded_by: DataFrame | None = None) -> DataFrame:
     """Mark a dictionary-like side for broadcast only after checking its size.
 
-    Above the limit the side is returned unmarked, so the join falls back to a
-    shuffle join (and adaptive execution may still pick a broadcast at runtime).
+    ``bounded_by`` is a table whose row count bounds ``df``'s (``df`` is a
+    filter, projection or grouping of it); counting that one table covers all
+    sides derived from it. Above the limit the side is returned unmarked, so
+    the join falls back to a shuffle join (and adaptive execution may still
+    pick a broadcast at runtime).
     """
-    return F.broadcast(df) if checked_rows(df) <= limit_rows else df
+    rows = checked_rows(bounded_by if bounded_by is not None else df)
+    return F.broadcast(df) if rows <= limit_rows else df
