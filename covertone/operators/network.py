@@ -9,6 +9,8 @@ only ever receives one number per test.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,12 +34,17 @@ def co_mention_pairs(mentions: DataFrame) -> DataFrame:
 
 
 def pagerank(pairs: DataFrame, damping: float = 0.85, tol: float = 1e-12,
-             max_rounds: int = 300, rounds_per_check: int = 5) -> DataFrame:
+             rounds_per_check: int = 5) -> DataFrame:
     """PageRank of every node of each outlet's weighted, undirected co-mention graph.
 
     score(v) = (1 - d)/n + d * sum_u score(u) * w(u, v) / W(u), n nodes per outlet.
     Iterates until the largest change over a check interval is below ``tol``.
+    Each round shrinks changes by ``damping``, which must lie between 0 and 1; a
+    run that takes far longer than that explains raises an error.
     """
+    if not 0 < damping < 1 or tol <= 0:
+        raise ValueError("damping must lie between 0 and 1, and tol above 0")
+    enough = 2 * math.ceil(math.log(tol) / math.log(damping)) + 10 * rounds_per_check
     w = F.col("posts").cast("double")
     edges = pairs.select("outlet", F.col("person_a").alias("src"), F.col("person_b").alias("dst"), w.alias("w")) \
         .unionByName(pairs.select("outlet", F.col("person_b").alias("src"),
@@ -57,7 +64,7 @@ def pagerank(pairs: DataFrame, damping: float = 0.85, tol: float = 1e-12,
     scores = cut_lineage(nodes.join(counts, "outlet").select(
         "outlet", "person", (F.lit(1.0) / F.col("n")).alias("score")))
     rounds = 0
-    while rounds < max_rounds:
+    while True:
         prev = scores
         for _ in range(rounds_per_check):
             scores = edges.join(scores.select("outlet", F.col("person").alias("src"), "score"),
@@ -71,28 +78,46 @@ def pagerank(pairs: DataFrame, damping: float = 0.85, tol: float = 1e-12,
             F.max(F.abs(F.col("score") - F.col("_old")))).first()[0]
         if change is None or change < tol:
             break
+        if rounds > enough:
+            raise RuntimeError(f"PageRank still changes by {change} after {rounds} rounds; tol is too small")
     return scores.select("outlet", "person", "score")
 
 
-def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Least node name of each node's component: ``(name, cluster)``.
 
-    ``nodes`` has ``name``; ``links`` has ``a``, ``b`` (undirected). Labels
-    propagate as minima along links until no label changes.
+    ``nodes`` has ``name``; ``links`` has ``a``, ``b`` (undirected; links with a
+    null are left out). Each round hangs all neighbours of a node from the least
+    one, first those above the node and then those below it, until every
+    component is a star. The number of rounds grows with the logarithm of the
+    longest chain of links; there is no limit to it.
     """
-    edges = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    edges = cut_lineage(edges.distinct())
-    labels = cut_lineage(nodes.select("name").unionByName(edges.select(F.col("a").alias("name")))
-                         .distinct().select("name", F.col("name").alias("cluster")))
-    for _ in range(max_rounds):
-        incoming = edges.join(labels.select(F.col("name").alias("a"), F.col("cluster").alias("_l")), "a") \
-            .groupBy(F.col("b").alias("name")).agg(F.min("_l").alias("_m"))
-        new = labels.join(incoming, "name", "left").select(
-            "name", F.least("cluster", F.coalesce("_m", F.col("cluster"))).alias("cluster"))
-        new = cut_lineage(new)
-        changed = new.join(labels.select("name", F.col("cluster").alias("_old")), "name") \
-            .where(F.col("cluster") != F.col("_old")).limit(1).count()
-        labels = new
-        if changed == 0:
+    edges = cut_lineage(_downward(links.select(F.col("a").alias("u"), F.col("b").alias("v"))))
+    state = _state(edges)
+    while True:
+        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        edges = _hang(both, both.where("v > u"))
+        edges = _hang(edges, edges.unionByName(edges.select("u", F.col("u").alias("v")).distinct()))
+        before, state = state, _state(edges)
+        if state == before:
             break
-    return labels
+    names = nodes.select("name").unionByName(edges.select(F.col("u").alias("name"))) \
+        .unionByName(edges.select(F.col("v").alias("name"))).distinct()
+    return names.join(edges.select(F.col("u").alias("name"), "v"), "name", "left") \
+        .select("name", F.coalesce("v", "name").alias("cluster"))
+
+
+def _downward(edges: DataFrame) -> DataFrame:
+    """Distinct edges from the greater to the lesser end."""
+    return edges.where("u != v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
+
+
+def _hang(edges: DataFrame, moved: DataFrame) -> DataFrame:
+    """Link the far end of each moved edge to the least of its near end and that end's neighbours."""
+    least = cut_lineage(edges.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("least")))
+    return cut_lineage(_downward(moved.join(least, "u").select(F.col("v").alias("u"), F.col("least").alias("v"))))
+
+
+def _state(edges: DataFrame) -> tuple:
+    """Two numbers that tell whether the edges have changed."""
+    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38)"))).first())
