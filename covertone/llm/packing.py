@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from covertone.llm.tokens import encode_texts, tokenizer_file
+from covertone.llm.tokens import ENCODED_BYTES, TextEncoder, tokenizer_file
+from covertone.llm.words import blocks
 from covertone.sources.tables import read_table
 
 # Examples that a task holds to choose from: as many, or as many tokens, at most.
@@ -132,10 +133,11 @@ class _Packer:
 
 
 def pack(examples: DataFrame, keep: Sequence[str], limits: Limits = Limits(), cut: bool = True,
-         tokens: str = "tokens", loss_mask: str | None = None) -> DataFrame:
+         tokens: str = "tokens", loss_mask: str | None = None, encoder: TextEncoder | None = None) -> DataFrame:
     """Pack examples into sequences; one row per piece of an example.
 
-    ``tokens`` holds unsigned 32-bit little-endian ids; ``loss_mask`` names a
+    ``tokens`` holds unsigned 32-bit little-endian ids, or texts if an ``encoder``
+    is given that turns them into such; ``loss_mask`` names a
     binary column with one byte per token, 1 where the token bears loss (by
     default all do). Each id lies in exactly one piece. With ``cut``, examples
     are cut to fill sequences, and a sequence that can't be filled is cut to a
@@ -177,12 +179,14 @@ def pack(examples: DataFrame, keep: Sequence[str], limits: Limits = Limits(), cu
                     offset += len(p.ids)
                 made += 1
 
-        for batch in batches:
+        for batch in (part for b in batches for part in (blocks(b, "tokens", ENCODED_BYTES) if encoder else [b])):
             kinds[:] = batch.schema.types[:-2]
             kept = list(zip(*[c.to_pylist() for c in batch.columns[:-2]])) or [()] * len(batch)
-            for row, ids, loss in zip(kept, batch["tokens"], batch["_loss"]):
-                found = np.frombuffer(ids.as_buffer() if ids.is_valid else b"", "<u4")
-                flags = np.frombuffer(loss.as_buffer(), np.uint8) if loss.is_valid else None
+            given_ids = encoder(batch["tokens"]) if encoder else batch["tokens"]
+            for row, ids, loss in zip(kept, given_ids, batch["_loss"]):
+                # Copies, so that what waits in the pool doesn't keep whole batches in memory.
+                found = np.frombuffer(ids.as_buffer() if ids.is_valid else b"", "<u4").copy()
+                flags = np.frombuffer(loss.as_buffer(), np.uint8).copy() if loss.is_valid else None
                 if len(found):
                     placed(packer.offer(_Piece(row, len(found), 0, found, flags)))
                 if len(out) >= 4_096:
@@ -199,7 +203,8 @@ def pack(examples: DataFrame, keep: Sequence[str], limits: Limits = Limits(), cu
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 1) -> DataFrame:
     """Tokenise whole documents, end each with ``end_id`` and pack them; all tokens bear loss."""
-    return pack(encode_texts(docs.select("doc_id", "text"), tokenizer_path, end_id), keep=["doc_id"])
+    encoder = TextEncoder(docs.sparkSession, tokenizer_path, end_id)
+    return pack(docs, keep=["doc_id"], tokens="text", encoder=encoder)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

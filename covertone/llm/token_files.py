@@ -19,7 +19,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from covertone.llm.tokens import encode_texts, tokenizer_file
+from covertone.llm.tokens import ENCODED_BYTES, TextEncoder, encode_texts, tokenizer_file
+from covertone.llm.words import blocks as text_blocks
 from covertone.session import work_dir
 from covertone.sources.tables import read_table
 
@@ -35,11 +36,11 @@ BLOCK_SCHEMA = """shard int, first_id long, last_id long, start long, total long
     dictionary string, doc_ids array<long>, counts array<long>, frame_at array<long>, frames binary"""
 
 
-def train_dictionary(docs: DataFrame, tokenizer_path: str, end_id: int, width: int) -> bytes:
+def train_dictionary(docs: DataFrame, encoder: TextEncoder, width: int) -> bytes:
     """A zstandard dictionary from a bounded sample of documents; empty if there are too few."""
     share = min(1.0, SAMPLED_DOCUMENTS / max(1, docs.count()))
     sample = docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < round(share * 1_000_000))
-    ids = encode_texts(sample.select("text"), tokenizer_path, end_id)
+    ids = encode_texts(sample.select("text"), encoder)
     rows = ids.select(F.substring("tokens", 1, SAMPLED_BYTES // width * 4).alias("tokens")).toLocalIterator()
     samples = [np.frombuffer(r.tokens, "<u4").astype(f"<u{width}").tobytes() for r in rows]
     try:
@@ -57,7 +58,8 @@ def write_token_files(docs: DataFrame, out_dir: str, tokenizer_path: str, end_id
     ``out_dir`` gets two tables: ``blocks`` and the one-row ``dictionary``.
     """
     spark = docs.sparkSession
-    trained = train_dictionary(docs, tokenizer_path, end_id, width)
+    encoder = TextEncoder(spark, tokenizer_path, end_id)
+    trained = train_dictionary(docs, encoder, width)
     name = hashlib.sha256(trained).hexdigest()
     spark.createDataFrame([(name, trained)], "name string, data binary").write.parquet(f"{out_dir}/dictionary")
     shared = spark.sparkContext.broadcast(trained)
@@ -79,8 +81,8 @@ def write_token_files(docs: DataFrame, out_dir: str, tokenizer_path: str, end_id
             names = [f.split()[0] for f in BLOCK_SCHEMA.split(",")]
             return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(row, kinds)], names)
 
-        for batch in batches:
-            for doc_id, tokens in zip(batch["doc_id"].to_pylist(), batch["tokens"]):
+        for batch in (part for b in batches for part in text_blocks(b, "text", ENCODED_BYTES)):
+            for doc_id, tokens in zip(batch["doc_id"].to_pylist(), encoder(batch["text"])):
                 found = np.frombuffer(tokens.as_buffer(), "<u4")
                 ids.append(doc_id)
                 counts.append(len(found))
@@ -93,8 +95,7 @@ def write_token_files(docs: DataFrame, out_dir: str, tokenizer_path: str, end_id
         if ids:
             yield block()
 
-    blocks = encode_texts(ordered, tokenizer_path, end_id).mapInArrow(run, BLOCK_SCHEMA)
-    blocks.write.parquet(f"{out_dir}/blocks")
+    ordered.mapInArrow(run, BLOCK_SCHEMA).write.parquet(f"{out_dir}/blocks")
 
 
 def read_token_files(spark: SparkSession, out_dir: str, doc_ids: Sequence[int] | None = None) -> DataFrame:

@@ -5,19 +5,27 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import reduce
+from itertools import chain, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covertone.llm.words import blocks
 
 # A space before a word always begins a token, so each word can be encoded with
-# the space before it once, and looked up from then on.
+# the space before it once, and looked up from then on. Texts with other runs of
+# white space around a space are split with more care.
 WORD_SPACE = re.compile(r" (?=\S)")
-OTHER_SPACE = re.compile(r" (?:\s|$)")
-KEPT_WORDS = 1_000_000
+OTHER_SPACE = r" (?:[\s\pZ\x{1c}-\x{1f}\x{85}\v]|$)"
+KEPT_WORDS = 1_200_000
+# Bytes of text encoded at a time: the more, the more of their words repeat.
+ENCODED_BYTES = 8 << 20
+# These tokenizers part letters from the punctuation behind them.
+PUNCTUATION = frozenset(".,;:!?")
 
 _ENCODERS: dict[int, Encoder] = {}
 
@@ -33,53 +41,95 @@ class Encoder:
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
+        # Spark's tasks already use all cores.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.words: dict[str, bytes] = {}
+        self.marks = dict(zip(PUNCTUATION, self._ids(list(PUNCTUATION))))
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(f.ids, "<u4").tobytes() for f in found]
-
-    def _split(self, text: str) -> list[str]:
-        if any(s in text for s in self.special):
-            return [text]
-        return WORD_SPACE.split(text) if OTHER_SPACE.search(text) else text.split(" ")
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        split = [self._split(t) for t in texts]
-        firsts = self._ids([s.pop(0) for s in split])
-        new = list(set().union(*split).difference(self.words))
-        if len(self.words) + len(new) > KEPT_WORDS:
-            self.words.clear()
-            new = list(set().union(*split))
-        for at in range(0, len(new), 10_000):
-            part = new[at:at + 10_000]
+        found = [f.ids for f in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        ends = np.cumsum([0, *map(len, found)]) * 4
+        data = np.fromiter(chain.from_iterable(found), "<u4").tobytes()
+        return [data[a:b] for a, b in pairwise(ends.tolist())]
+
+    def _learn(self, new: set[str]) -> None:
+        """Encode words that follow a space; of one with a punctuation mark behind it, only the word."""
+        marked = [w for w in new if w and w[-1] in PUNCTUATION and w[:-1].isalpha()]
+        plain = list(new.difference(marked).union(w[:-1] for w in marked).difference(self.words))
+        for at in range(0, len(plain), 10_000):
+            part = plain[at:at + 10_000]
             self.words.update(zip(part, self._ids([" " + w for w in part])))
-        return [first + b"".join(map(self.words.__getitem__, s)) for first, s in zip(firsts, split)]
-
+        self.words.update((w, self.words[w[:-1]] + self.marks[w[-1]]) for w in marked)
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text; null counts as empty."""
+        texts = texts.fill_null("")
+        found: list[bytes] = [b""] * len(texts)
+        special = reduce(pc.or_, (pc.match_substring(texts, s) for s in self.special), pa.scalar(False))
+        special = pc.or_(special, pa.array(np.zeros(len(texts), bool)))
+        spaced = pc.and_not(pc.match_substring_regex(texts, OTHER_SPACE), special)
+        for chosen, split in (
+            (special, lambda t: pa.array([[x] for x in t.to_pylist()], pa.list_(pa.string()))),
+            (spaced, lambda t: pa.array([WORD_SPACE.split(x) for x in t.to_pylist()], pa.list_(pa.string()))),
+            (pc.invert(pc.or_(special, spaced)), lambda t: pc.split_pattern(t, " ")),
+        ):
+            rows = np.flatnonzero(chosen.to_numpy(zero_copy_only=False))
+            if len(rows):
+                for row, ids in zip(rows, self._encode_split(split(texts.take(pa.array(rows))))):
+                    found[row] = ids
+        return found
+
+    def _encode_split(self, lists: pa.ListArray) -> list[bytes]:
+        """Look up the ids of all words but each text's first, which no space precedes."""
+        ends = np.cumsum(lists.value_lengths().to_numpy())
+        begins = np.concatenate([[0], ends[:-1]])
+        coded = lists.flatten().dictionary_encode()
+        which, words = coded.indices.to_numpy().copy(), coded.dictionary.to_pylist()
+        firsts = self._ids([words[i] for i in which[begins]])
+        which[begins] = len(words) + np.arange(len(begins))
+        before = len(self.words)
+        self._learn(set(words).difference(self.words))
+        ids = [*map(self.words.__getitem__, words), *firsts]
+        if before > KEPT_WORDS:
+            # The frequent words are known by now; what was added last goes again.
+            for word in list(islice(reversed(self.words), len(self.words) - before)):
+                del self.words[word]
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        data, starts = np.frombuffer(b"".join(ids), "<u4"), np.cumsum(sizes) - sizes
+        lengths = sizes[which]
+        stops = np.cumsum(lengths)
+        data = data[np.arange(stops[-1]) + np.repeat(starts[which] - stops + lengths, lengths)].tobytes()
+        return [data[a:b] for a, b in pairwise([0, *(stops[ends - 1] * 4).tolist()])]
+
+
+class TextEncoder:
+    """Turns text columns into ids inside tasks; made where the tokenizer file can be read."""
+
+    def __init__(self, spark: SparkSession, tokenizer_path: str, end_id: int):
+        with open(tokenizer_path, encoding="utf-8") as file:
+            self.definition = spark.sparkContext.broadcast(file.read())
+        self.end = np.array([end_id], "<u4").tobytes()
+
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text and the end id, unsigned 32-bit little-endian; null counts as empty."""
+        key = hash(self.definition.value)
+        if key not in _ENCODERS:
+            _ENCODERS[key] = Encoder(self.definition.value)
+        found = _ENCODERS[key].encode(texts)
+        return pa.array([ids + self.end for ids in found], pa.binary())
 
-def encode_texts(docs: DataFrame, tokenizer_path: str, end_id: int, column: str = "text",
-                 to: str = "tokens") -> DataFrame:
-    """Replace a text column by ``to``: its ids and ``end_id``, unsigned 32-bit little-endian.
 
-    Null texts count as empty: they hold the end id alone. All other columns stay.
-    """
-    with open(tokenizer_path, encoding="utf-8") as file:
-        definition = docs.sparkSession.sparkContext.broadcast(file.read())
-    end = np.array([end_id], "<u4").tobytes()
+def encode_texts(docs: DataFrame, encoder: TextEncoder, column: str = "text", to: str = "tokens") -> DataFrame:
+    """Replace a text column by ``to``, its ids as ``TextEncoder`` gives them. All other columns stay."""
     rest = [c for c in docs.columns if c not in (column, to)]
     given = docs.select(*[F.col(f"`{c}`") for c in rest], F.col(f"`{column}`").cast("string").alias(to))
     schema = given.withColumn(to, F.col(to).cast("binary")).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key = hash(definition.value)
-        if key not in _ENCODERS:
-            _ENCODERS[key] = Encoder(definition.value)
         for batch in batches:
-            for part in blocks(batch, to):
-                texts = ["" if t is None else t for t in part[to].to_pylist()]
-                ids = [found + end for found in _ENCODERS[key].encode(texts)]
-                yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(ids, pa.binary())], [*rest, to])
+            for part in blocks(batch, to, ENCODED_BYTES):
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], encoder(part[to])], [*rest, to])
 
     return given.mapInArrow(run, schema)
