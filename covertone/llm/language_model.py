@@ -139,7 +139,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
 def _frequent(counts: DataFrame) -> tuple[int, np.ndarray, np.ndarray]:
     """A count that at most ``FREQUENT`` words reach, and those words, sorted, with their counts."""
     sizes = counts.groupBy(F.floor(F.log2("n")).cast("int").alias("size")).agg(F.count("*").alias("words")).collect()
-    least, held = 63, 0
+    least, held = 62, 0
     for row in sorted(sizes, reverse=True):
         held += row.words
         if held > FREQUENT:
