@@ -1,6 +1,7 @@
 """Command line: run one job over a data folder and store or show its result.
 
     python -m covertone outlet_person_report /data/outlets --out /data/reports/people
+    python -m covertone csv_folder_report /data/outlets --csv /data/dumps/2016-11-09
     python -m covertone --list
 """
 
@@ -30,6 +31,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", nargs="?")
     parser.add_argument("data_dir", nargs="?")
     parser.add_argument("--out", help="write the result as Parquet here instead of showing it")
+    parser.add_argument("--csv", help="folder of raw CSV export files, for jobs that start from them")
     parser.add_argument("--master", default="local[*]")
     parser.add_argument("--list", action="store_true", help="list the jobs")
     args = parser.parse_args(argv)
@@ -39,7 +41,7 @@ def main(argv: list[str] | None = None) -> None:
         return
     from covertone.session import build_session
     spark = build_session(master=args.master)
-    df = table[args.job](spark, args.data_dir)
+    df = table[args.job](spark, args.data_dir, **({"csv_dir": args.csv} if args.csv else {}))
     if args.out:
         df.write.mode("overwrite").parquet(args.out)
     else:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from covertone.functions.text import (
     drop_possessive, indices, normalize_name, token_gaps, tokens,
 )
-from covertone.sources.tables import BROADCAST_ROW_LIMIT
+from covertone.sources.tables import broadcast_if_small
 
 
 @dataclass(frozen=True)
@@ -40,18 +40,8 @@ class DictionaryShape:
     all_upper_initial: bool
 
 
-_SHAPES: dict[tuple[str, int], DictionaryShape] = {}
-
-
 def dictionary_shape(gazetteer: DataFrame) -> DictionaryShape:
-    """One aggregate over the dictionary (once per session and plan); a handful of scalars."""
-    key = (gazetteer.sparkSession.sparkContext.applicationId, gazetteer.semanticHash())
-    if key not in _SHAPES:
-        _SHAPES[key] = _measure(gazetteer)
-    return _SHAPES[key]
-
-
-def _measure(gazetteer: DataFrame) -> DictionaryShape:
+    """One aggregate over the dictionary as it is now; a handful of scalars, measured once per job."""
     s = F.col("surface")
     r = gazetteer.agg(
         F.count(F.lit(1)).alias("rows"),
@@ -111,9 +101,7 @@ def resolve_matches(texts: DataFrame, gazetteer: DataFrame, text_col: str = "tex
         shape = DictionaryShape(0, 1, 0, 0, False)
     cands = prepared.select(*carried, F.inline(_candidates(text_col, shape)))
 
-    names = gazetteer.select(F.col("surface").alias("key"), "label")
-    if shape.rows <= BROADCAST_ROW_LIMIT:
-        names = F.broadcast(names)
+    names = broadcast_if_small(gazetteer.select(F.col("surface").alias("key"), "label"), bounded_by=gazetteer)
     matches = cands.join(names, "key")
 
     ordered = F.array_sort(F.collect_list(F.struct(

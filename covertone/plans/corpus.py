@@ -17,7 +17,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from covertone.functions.text import post_text
+from covertone.functions.text import normalize_name, post_text
 from covertone.operators import coverage, entities, sentiment
 from covertone.sources import archive
 from covertone.sources.tables import Tables
@@ -40,6 +40,14 @@ class Corpus:
         if sentiment is not None:
             self.__dict__["sentiment"] = sentiment
 
+    @classmethod
+    def from_enriched(cls, spark: SparkSession, data_dir: str, enriched: DataFrame) -> Corpus:
+        """Start from a stored table of enriched posts instead of analysing texts again."""
+        mentions = enriched.select("post_id", "outlet", F.posexplode("persons").alias("pos", "raw_name")) \
+            .withColumn("person", normalize_name(F.col("raw_name")))
+        scores = enriched.select("post_id", "outlet", "polarity", "subjectivity")
+        return cls(spark, data_dir, posts=enriched, mentions=mentions, sentiment=scores)
+
     @cached_property
     def current(self) -> DataFrame:
         return archive.current_posts(self.tables.page_posts, self.tables.outlets)

@@ -23,7 +23,7 @@ def write_ingest(kept: DataFrame, rejected: DataFrame, out_dir: str) -> tuple[st
 
 
 def read_ingested(spark: SparkSession, kept_path: str) -> DataFrame:
-    return spark.read.parquet(kept_path).select(*ex.INGEST_COLUMNS)
+    return spark.read.schema(ex.INGEST_SCHEMA).parquet(kept_path).select(*ex.INGEST_COLUMNS)
 
 
 def export_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -66,7 +66,7 @@ def merge_archive(spark: SparkSession, archive_rows: DataFrame, export_lines: Da
     """Merge an export into an archive and write the merged archive to ``out_dir``."""
     merged = ex.upsert_archive(archive_rows, ex.export_ingest(export_lines, outlets))
     merged.write.mode("overwrite").parquet(out_dir)
-    return spark.read.parquet(out_dir).select(*ex.UPSERT_COLUMNS)
+    return spark.read.schema(merged.schema).parquet(out_dir).select(*ex.UPSERT_COLUMNS)
 
 
 def archive_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -29,8 +29,12 @@ def monthly_person_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def election_window_coverage(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """Top people per outlet in the 60 days up to and including each election day."""
-    m = _mentions_dated(Corpus(spark, data_dir))
     day = F.to_date("posted_at")
+    in_window = F.lit(False)
+    for d in ELECTION_DAYS.values():
+        in_window = in_window | day.between(F.lit(d - dt.timedelta(days=RUN_UP_DAYS - 1)), F.lit(d))
+    # Only posts of the windows are analysed.
+    m = _mentions_dated(Corpus(spark, data_dir, posts=Corpus(spark, data_dir).posts.where(in_window)))
     year = None
     for y, d in ELECTION_DAYS.items():
         start = d - dt.timedelta(days=RUN_UP_DAYS - 1)

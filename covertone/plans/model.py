@@ -30,7 +30,7 @@ def engagement_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return eng.with_side(_features(Corpus(spark, data_dir))).select("post_id", "side")
+    return eng.with_side(Corpus(spark, data_dir).posts).select("post_id", "side")
 
 
 def feature_category_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from covertone.plans import ingest as ingest_jobs
 from covertone.plans.corpus import Corpus
 from covertone.session import cut_lineage, work_dir
 from covertone.sources import export_files as ex
+from covertone.sources.raw_files import read_export_lines
 from covertone.sources.tables import Tables, broadcast_if_small
 
 REPORT_COLUMNS = ("outlet", "rank", "person", "mentions", "avg_polarity")
@@ -20,7 +21,7 @@ REPORT_COLUMNS = ("outlet", "rank", "person", "mentions", "avg_polarity")
 def write_by_outlet(df: DataFrame, path: str) -> DataFrame:
     """Replace ``path`` with ``df`` partitioned by outlet; returns the stored table."""
     df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("outlet").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def report_tables(c: Corpus, k: int = 200) -> dict[str, DataFrame]:
@@ -57,7 +58,27 @@ def _ingested_posts(kept: DataFrame) -> DataFrame:
         F.col("shares").alias("shares_count"), "link", "posted_at")
 
 
-def outlet_report_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def with_canonical_names(mentions: DataFrame, name_aliases: DataFrame) -> DataFrame:
+    """Mentions with each person's canonical name where the alias table has one (one hop)."""
+    names = broadcast_if_small(name_aliases.select(F.col("alias").alias("person"), "canonical"))
+    return mentions.join(names, "person", "left").withColumn("person", F.coalesce("canonical", "person")) \
+        .drop("canonical")
+
+
+def csv_folder_report(spark: SparkSession, data_dir: str, csv_dir: str, out_dir: str | None = None,
+                      merge_aliases: bool = True, k: int = 200) -> DataFrame:
+    """The per-outlet person report straight from a folder of raw CSV export files.
+
+    Finds files in all subfolders and writes what ``outlet_report_run`` writes.
+    ``merge_aliases`` counts all spellings of a name as one person.
+    """
+    lines = read_export_lines(spark, csv_dir, csv_dir)
+    return outlet_report_run(spark, data_dir, out_dir, lines, merge_aliases, k)
+
+
+def outlet_report_run(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                      export_lines: DataFrame | None = None, merge_aliases: bool = False,
+                      k: int = 200) -> DataFrame:
     """From raw export files to every report output, all outlets in one run.
 
     Writes: ingested records (by outlet) and the quarantine, enriched posts,
@@ -66,7 +87,7 @@ def outlet_report_run(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     root = out_dir or work_dir(spark, "outlet_report_run")
     t = Tables(spark, data_dir)
-    parsed = cut_lineage(ex.parsed_records(t.export_lines))
+    parsed = cut_lineage(ex.parsed_records(t.export_lines if export_lines is None else export_lines))
     kept = ex.typed_records(parsed).withColumn("_base", ex.base_name(F.col("file_name"))) \
         .join(ex.manifest_by_file(t.outlets), "_base", "left").select(*ex.INGEST_COLUMNS)
     rejected = parsed.where((F.col("kind") == "record") & F.col("reason").isNotNull()) \
@@ -90,10 +111,12 @@ def outlet_report_run(spark: SparkSession, data_dir: str, out_dir: str | None =
     c.mentions.write.mode("overwrite").parquet(mentions_path)
 
     # Downstream outputs read the stored mentions and scores, not the lineage.
-    stored_mentions = spark.read.parquet(mentions_path)
-    stored_scores = spark.read.parquet(enriched_path).select("post_id", "polarity")
+    stored_mentions = spark.read.schema(c.mentions.schema).parquet(mentions_path)
+    stored_scores = spark.read.schema(enriched.schema).parquet(enriched_path).select("post_id", "polarity")
+    if merge_aliases:
+        stored_mentions = with_canonical_names(stored_mentions, t.name_aliases)
     stored = Corpus(spark, data_dir, posts=posts, mentions=stored_mentions, sentiment=stored_scores)
-    tables = report_tables(stored)
+    tables = report_tables(stored, k)
     report = None
     for name, df in tables.items():
         out = write_by_outlet(df, os.path.join(root, name))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from covertone.operators import coverage
 from covertone.operators import sentiment as sent
 from covertone.plans.corpus import Corpus
+from covertone.session import work_dir
 from covertone.sources import archive
 from covertone.sources.tables import Tables
 
@@ -73,19 +74,25 @@ def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return sent.lexicon_coverage(c.texts, c.sentiment, c.tables.sentiment_lexicon)
 
 
-def enriched_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Posts with their ordered raw person names and sentiment, link dropped."""
+def enriched_posts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store posts with their ordered raw person names and sentiment, link dropped; return the stored table.
+
+    ``Corpus.from_enriched`` starts reports and models from it without analysing texts again.
+    """
     c = Corpus(spark, data_dir)
     names = c.mentions.groupBy("post_id").agg(
         F.array_sort(F.collect_list(F.struct("pos", "raw_name"))).alias("_n"))
     joined = (c.posts.join(names, "post_id", "left")
               .join(c.sentiment.select("post_id", "polarity", "subjectivity"), "post_id"))
-    return joined.select(
+    enriched = joined.select(
         "post_id", "outlet", "message", "description", "likes_count", "comments_count",
         "shares_count",
         F.coalesce(F.transform("_n", lambda x: x["raw_name"]),
                    F.array().cast("array<string>")).alias("persons"),
         "polarity", "subjectivity")
+    path = out_dir or work_dir(spark, "enriched_posts")
+    enriched.write.mode("overwrite").parquet(path)
+    return spark.read.schema(enriched.schema).parquet(path)
 
 
 def name_normalization(spark: SparkSession, data_dir: str) -> DataFrame:

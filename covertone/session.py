@@ -29,8 +29,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the cluster.
 
     Reads ``spark.checkpoint.dir`` (or the context's checkpoint dir). Only when
-    neither is set, as in a local test session, a fresh temporary folder is
-    created and registered, so later calls in the session reuse it.
+    neither is set, a local session gets a fresh temporary folder, which later
+    calls in the session reuse. On a cluster that is an error, as executors
+    don't share the driver's folders.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
@@ -40,6 +41,8 @@ def checkpoint_root(spark: SparkSession) -> str:
             sc.setCheckpointDir(root)
             root = sc.getCheckpointDir() or root
     if not root:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="covertone-ckpt-")
         sc.setCheckpointDir(root)
         root = sc.getCheckpointDir() or root

@@ -28,15 +28,16 @@ REACTIONS = ("love_count", "wow_count", "haha_count", "sad_count", "thankful_cou
 _CARRIED = tuple(c for c in EXPORT_FIELDS if c != "post_id") + ("fetched_at",)
 
 
-def latest_versions(page_posts: DataFrame) -> DataFrame:
+def latest_versions(page_posts: DataFrame, columns: tuple[str, ...] = _CARRIED) -> DataFrame:
     """One row per post_id: its newest version plus ``versions`` and ``complete``.
 
-    ``complete`` is true when the chosen version has no null export field.
+    ``complete`` is true when the chosen version has no null export field. It is
+    worked out first, so that only ``columns`` are carried through the shuffle.
     """
     complete = F.lit(True)
     for c in EXPORT_FIELDS:
         complete = complete & F.col(c).isNotNull()
-    row = F.struct(*[F.col(c) for c in _CARRIED], complete.alias("complete"))
+    row = F.struct(*[F.col(c) for c in columns], complete.alias("complete"))
     agg = page_posts.groupBy("post_id").agg(
         F.max_by(row, F.col("fetched_at")).alias("v"),
         F.size(F.collect_set("fetched_at")).cast("long").alias("versions"),
@@ -58,7 +59,9 @@ def current_posts(page_posts: DataFrame, outlets: DataFrame) -> DataFrame:
 
 def null_free_posts(page_posts: DataFrame, outlets: DataFrame) -> DataFrame:
     """Current posts of listed outlets whose chosen version has no null export field."""
-    cur = tag_outlets(latest_versions(page_posts), outlets, "inner")
+    columns = ("page_id", "message", "description", "likes_count", "comments_count", "shares_count",
+               "link", "posted_at")
+    cur = tag_outlets(latest_versions(page_posts, columns), outlets, "inner")
     return cur.where(F.col("complete")).select(
         "post_id", "outlet", "message", "description", "likes_count",
         "comments_count", "shares_count", "link", "posted_at")

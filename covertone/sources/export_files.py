@@ -26,16 +26,21 @@ from covertone.sources.tables import broadcast_if_small
 # Lines per chunk of the quote-parity prefix scan.
 CHUNK_LINES = 1 << 16
 
-# One CSV field: a quoted field (doubled quotes inside, anything after the
-# closing quote up to the next comma kept) or a bare run without commas.
-# Possessive quantifiers keep the matcher iterative on very long fields.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]++|"")*+"[^,]*+|[^,]*+)'
+# One CSV field after the comma before it. A quote anywhere in a field opens or
+# closes a quoted part, in which commas and line feeds are text; record
+# boundaries are found by the same rule. A comma is put before the record, so
+# that an empty first field is found like any other. Possessive quantifiers keep
+# the matcher iterative on very long fields.
+FIELD_PATTERN = r',((?:[^",]++|"[^"]*+(?:"|\z))*+)'
 
 EXPORT_WIDTH = 20
 
 INGEST_COLUMNS = ("file_name", "line_no", "outlet", "post_id", "page_id", "message",
                   "description", "likes", "comments", "shares", "link", "posted_at")
 
+INGEST_SCHEMA = """file_name string, line_no bigint, outlet string, post_id string, page_id bigint, message string,
+    description string, likes bigint, comments bigint, shares bigint, link string, posted_at timestamp_ntz"""
+
 QUARANTINE_COLUMNS = ("file_name", "line_no", "n_fields", "reason")
 
 _PLAIN_INT = r"^-?[0-9]+$"
@@ -70,26 +75,28 @@ def unquote(f: Column) -> Column:
 
 
 def _prefix_scan(lines: DataFrame) -> DataFrame:
-    """Add ``starts`` (line begins a record) and ``first_line`` (its record's first line)."""
-    chunked = lines.withColumn("_chunk", F.floor(F.col("line_no") / CHUNK_LINES))
-    totals = chunked.groupBy("file_name", "_chunk").agg(F.sum("_q").alias("_cq"))
-    before = Window.partitionBy("file_name").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("file_name", "_chunk",
-                            F.coalesce(F.sum("_cq").over(before), F.lit(0)).alias("_q0"))
+    """Add ``starts`` (line begins a record), ``ends`` and ``first_line`` (its record's first line).
+
+    Within a chunk both are worked out for an even and an odd number of quotes
+    before it. One row per chunk then tells which of the two holds.
+    """
     within = Window.partitionBy("file_name", "_chunk").orderBy("line_no")
-    prior = within.rowsBetween(Window.unboundedPreceding, -1)
-    scanned = chunked.join(offsets, ["file_name", "_chunk"]).withColumn(
-        "_qb", F.col("_q0") + F.coalesce(F.sum("_q").over(prior), F.lit(0)))
-    scanned = scanned.withColumn("starts", (F.col("_qb") % 2) == 0)
-    scanned = scanned.withColumn(
-        "_last_start", F.max(F.when(F.col("starts"), F.col("line_no"))).over(
-            within.rowsBetween(Window.unboundedPreceding, 0)))
-    # A record that opened in an earlier chunk: the last start of earlier chunks.
-    chunk_last = scanned.groupBy("file_name", "_chunk").agg(
-        F.max(F.when(F.col("starts"), F.col("line_no"))).alias("_cl"))
-    carry = chunk_last.select("file_name", "_chunk", F.max("_cl").over(before).alias("_carry"))
-    out = scanned.join(carry, ["file_name", "_chunk"])
-    return out.withColumn("first_line", F.coalesce("_last_start", "_carry"))
+    so_far = within.rowsBetween(Window.unboundedPreceding, 0)
+    local = lines.withColumn("_chunk", F.floor(F.col("line_no") / CHUNK_LINES)) \
+        .withColumn("_q1", F.sum("_q").over(so_far)).withColumn("_q0", F.col("_q1") - F.col("_q"))
+    start = [F.when(F.col("_q0") % 2 == parity, F.col("line_no")) for parity in (0, 1)]
+    local = local.withColumns({f"_last{p}": F.max(start[p]).over(so_far) for p in (0, 1)})
+    chunks = local.groupBy("file_name", "_chunk").agg(
+        F.sum("_q").alias("_cq"), F.max("_last0").alias("_c0"), F.max("_last1").alias("_c1"))
+    before = Window.partitionBy("file_name").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = chunks.withColumn("_odd", F.coalesce(F.sum("_cq").over(before), F.lit(0)) % 2)
+    chunks = chunks.select("file_name", "_chunk", "_odd", F.max(
+        F.when(F.col("_odd") == 0, F.col("_c0")).otherwise(F.col("_c1"))).over(before).alias("_carry"))
+    joined = local.join(chunks, ["file_name", "_chunk"])
+    last = F.when(F.col("_odd") == 0, F.col("_last0")).otherwise(F.col("_last1"))
+    return joined.withColumns({
+        "starts": (F.col("_q0") + F.col("_odd")) % 2 == 0, "ends": (F.col("_q1") + F.col("_odd")) % 2 == 0,
+        "first_line": F.coalesce(last, "_carry")})
 
 
 def export_records(export_lines: DataFrame) -> DataFrame:
@@ -102,8 +109,8 @@ def export_records(export_lines: DataFrame) -> DataFrame:
     lines = export_lines.select("file_name", "line_no", line.alias("line")).withColumn(
         "_q", F.length("line") - F.length(F.replace(F.col("line"), F.lit('"'), F.lit(""))))
     scanned = _prefix_scan(lines)
-    single = scanned.where(F.col("starts") & (((F.col("_qb") + F.col("_q")) % 2) == 0))
-    multi = scanned.where(~(F.col("starts") & (((F.col("_qb") + F.col("_q")) % 2) == 0)))
+    single = scanned.where(F.col("starts") & F.col("ends"))
+    multi = scanned.where(~(F.col("starts") & F.col("ends")))
     joined = multi.groupBy("file_name", "first_line").agg(
         F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("_l"))
     joined = joined.select("file_name", F.col("first_line").alias("line_no"),
@@ -118,7 +125,7 @@ def parsed_records(export_lines: DataFrame) -> DataFrame:
     when kept, else 'width' or 'null'.
     """
     recs = export_records(export_lines)
-    fields = F.regexp_extract_all("record", F.lit(FIELD_PATTERN), 1)
+    fields = F.regexp_extract_all(F.concat(F.lit(","), "record"), F.lit(FIELD_PATTERN), F.lit(1))
     recs = recs.select("file_name", "line_no", "record", fields.alias("fields"))
     first = F.translate(F.col("fields")[0], '\ufeff"', "")
     kind = (F.when(F.col("record") == "", "empty")
@@ -183,9 +190,10 @@ def export_fields_literal(export_lines: DataFrame) -> DataFrame:
 
 def validation_summary(export_lines: DataFrame) -> DataFrame:
     """Per export file: lines, empty and header records, and kept/rejected/junk counts."""
-    parsed = parsed_records(export_lines)
-    junk = typed_records(parsed).select("file_name", "line_no", "junk_counts")
-    per_record = parsed.join(junk, ["file_name", "line_no"], "left")
+    counts = [unquote(F.get("fields", F.lit(i))) for i in (8, 9, 10)]
+    kept = (F.col("kind") == "record") & F.col("reason").isNull()
+    per_record = parsed_records(export_lines).withColumn(
+        "junk_counts", kept & ~(counts[0].rlike(_PLAIN_INT) & counts[1].rlike(_PLAIN_INT) & counts[2].rlike(_PLAIN_INT)))
     rec = F.col("kind") == "record"
     counts = per_record.groupBy("file_name").agg(
         F.count_if(F.col("kind") == "empty").alias("empty_lines"),
@@ -204,20 +212,13 @@ def validation_summary(export_lines: DataFrame) -> DataFrame:
 
 def outlet_file_tagging(export_lines: DataFrame, outlets: DataFrame) -> DataFrame:
     """Each export file's manifest outlet, kept records and records filed under the wrong page."""
-    kept = typed_records(parsed_records(export_lines))
-    per_file = kept.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("kept"),
-        F.collect_set("page_id").alias("_pages"),
-    )
-    files = export_lines.select("file_name").distinct()
-    files = files.withColumn("_base", base_name(F.col("file_name")))
-    files = files.join(manifest_by_file(outlets), "_base", "left")
-    # Misfiled records are counted against the manifest page in one pass.
-    mis = kept.withColumn("_base", base_name(F.col("file_name"))).join(
-        manifest_by_file(outlets), "_base").where(
-        ~F.col("page_id").eqNullSafe(F.col("manifest_page_id"))).groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("misfiled"))
-    out = files.join(per_file.drop("_pages"), "file_name", "left").join(mis, "file_name", "left")
+    kept = typed_records(parsed_records(export_lines)).withColumn("_base", base_name(F.col("file_name")))
+    # Of files outside the manifest no record is misfiled.
+    per_file = kept.join(manifest_by_file(outlets), "_base", "left").groupBy("file_name").agg(
+        F.count("*").alias("kept"),
+        F.count_if(F.col("outlet").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("manifest_page_id"))).alias("misfiled"))
+    files = export_lines.select("file_name").distinct().withColumn("_base", base_name(F.col("file_name")))
+    out = files.join(manifest_by_file(outlets), "_base", "left").join(per_file, "file_name", "left")
     return out.select(
         "file_name", F.col("_base").alias("base_name"), "outlet",
         F.col("manifest_page_id").alias("page_id"),

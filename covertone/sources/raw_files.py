@@ -20,7 +20,7 @@ def read_export_lines(spark: SparkSession, paths: str | list[str], root: str | N
 
     ``file_name`` is the file's path, relative to ``root`` when one is given.
     """
-    raw = spark.read.option("lineSep", "\n").text(paths)
+    raw = spark.read.option("lineSep", "\n").option("recursiveFileLookup", True).text(paths)
     lines = raw.select(F.col("_metadata.file_path").alias("path"),
                        F.col("_metadata.file_block_start").alias("block"),
                        F.monotonically_increasing_id().alias("_seq"),

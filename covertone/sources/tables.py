@@ -25,8 +25,8 @@ EXPORT_FIELDS = (
     "angry_count", "link", "picture", "posted_at",
 )
 
-# Largest dictionary (rows) that is shipped whole to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Largest dictionary (bytes, as Spark estimates it from the files) that is shipped whole to every task.
+BROADCAST_BYTES = 64_000_000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -49,26 +49,20 @@ class Tables:
         return self._cache[name]
 
 
-_ROW_COUNTS: dict[tuple[str, int], int] = {}
+def estimated_bytes(df: DataFrame) -> int:
+    """Spark's own size estimate of a plan, from the sizes of the files it reads now; runs no job."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def checked_rows(df: DataFrame) -> int:
-    """Row count of a small side, counted once per session and logical plan."""
-    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash())
-    if key not in _ROW_COUNTS:
-        _ROW_COUNTS[key] = df.count()
-    return _ROW_COUNTS[key]
-
-
-def broadcast_if_small(df: DataFrame, limit_rows: int = BROADCAST_ROW_LIMIT,
+def broadcast_if_small(df: DataFrame, limit_bytes: int = BROADCAST_BYTES,
                        bounded_by: DataFrame | None = None) -> DataFrame:
     """Mark a dictionary-like side for broadcast only after checking its size.
 
-    ``bounded_by`` is a table whose row count bounds ``df``'s (``df`` is a
-    filter, projection or grouping of it); counting that one table covers all
-    sides derived from it. Above the limit the side is returned unmarked, so
-    the join falls back to a shuffle join (and adaptive execution may still
+    ``bounded_by`` is a table at least as large as ``df`` (``df`` is a filter,
+    projection or grouping of it), for plans whose own estimate is too high.
+    Above the limit, and where no size is known, the side is returned unmarked,
+    so the join falls back to a shuffle join (and adaptive execution may still
     pick a broadcast at runtime).
     """
-    rows = checked_rows(bounded_by if bounded_by is not None else df)
-    return F.broadcast(df) if rows <= limit_rows else df
+    known = estimated_bytes(bounded_by if bounded_by is not None else df)
+    return F.broadcast(df) if known <= limit_bytes else df
