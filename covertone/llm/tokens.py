@@ -21,9 +21,9 @@ from covertone.llm.words import blocks
 # white space around a space are split with more care.
 WORD_SPACE = re.compile(r" (?=\S)")
 OTHER_SPACE = r" (?:[\s\pZ\x{1c}-\x{1f}\x{85}\v]|$)"
-KEPT_WORDS = 1_200_000
+KEPT_WORDS = 600_000
 # Bytes of text encoded at a time: the more, the more of their words repeat.
-ENCODED_BYTES = 8 << 20
+ENCODED_BYTES = 4 << 20
 # These tokenizers part letters from the punctuation behind them.
 PUNCTUATION = frozenset(".,;:!?")
 
