@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-import hashlib
+import math
 import os
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from covertone.session import cut_lineage, work_dir
+from covertone.session import work_dir
 from covertone.sources import export_files as ex
 from covertone.sources.tables import Tables
 
+# Export text that incremental ingest takes at a time.
+BATCH_BYTES = 1 << 38
+
 
 def write_ingest(kept: DataFrame, rejected: DataFrame, out_dir: str) -> tuple[str, str]:
     """Write kept records partitioned by outlet and the quarantine; return both paths."""
@@ -29,12 +33,7 @@ def read_ingested(spark: SparkSession, kept_path: str) -> DataFrame:
 def export_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Kept, typed export records; writes them (by outlet) and the quarantine."""
     t = Tables(spark, data_dir)
-    # Both outputs read the parsed records; materialise them once.
-    parsed = cut_lineage(ex.parsed_records(t.export_lines))
-    kept = ex.typed_records(parsed).withColumn("_base", ex.base_name(F.col("file_name"))) \
-        .join(ex.manifest_by_file(t.outlets), "_base", "left").select(*ex.INGEST_COLUMNS)
-    rejected = parsed.where((F.col("kind") == "record") & F.col("reason").isNotNull()) \
-        .select(*ex.QUARANTINE_COLUMNS)
+    kept, rejected = ex.kept_and_rejected(t.export_lines, t.outlets)
     kept_path, _ = write_ingest(kept, rejected, out_dir or work_dir(spark, "export_ingest"))
     return read_ingested(spark, kept_path)
 
@@ -79,95 +78,83 @@ def archive_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 # ---------------------------------------------------------------- restartable
 
 
-def _batch_key(files: list[str]) -> str:
-    return "b" + hashlib.sha1("\n".join(sorted(files)).encode()).hexdigest()[:16]
-
-
 class IncrementalIngest:
     """Ingest export files in batches so a stopped run can resume without loss or duplicates.
 
     Layout under ``state_dir``:
 
-    - ``posts/batch=<key>/``, ``quarantine/batch=<key>/``: each batch's output,
-      written with overwrite, so re-running a batch replaces its own files;
+    - ``pending/<run>/part=<n>/``: lines of the files not yet taken when a run
+      began, dealt out to its batches, so that a batch reads only its own lines;
+    - ``posts/batch=<key>/``, ``quarantine/batch=<key>/``: each batch's output;
     - ``committed/batch=<key>/``: the batch's file names, written last. A batch
       counts only once committed; readers join outputs to committed batches, so
-      a batch stopped half-way is invisible and its files are taken again.
-
-    The list of pending files is one row per file name (not per line).
+      a batch stopped half-way stays invisible and its files are taken again.
     """
 
     def __init__(self, spark: SparkSession, state_dir: str):
         self.spark = spark
         self.state_dir = state_dir
-        self.committed_dir = os.path.join(state_dir, "committed")
 
     def committed(self) -> DataFrame | None:
         try:
-            return self.spark.read.parquet(self.committed_dir)
+            return self.spark.read.parquet(os.path.join(self.state_dir, "committed"))
         except AnalysisException:  # no batch committed yet: the folder does not exist
             return None
 
-    def pending_files(self, export_lines: DataFrame) -> list[str]:
-        files = export_lines.select("file_name").distinct()
+    def pending_lines(self, export_lines: DataFrame) -> DataFrame:
+        """Lines of all files that no committed batch holds."""
         done = self.committed()
-        if done is not None:
-            files = files.join(done.select("file_name"), "file_name", "left_anti")
-        return sorted(r["file_name"] for r in files.collect())
-
-    def run_batch(self, export_lines: DataFrame, outlets: DataFrame, files: list[str]) -> str:
-        key = _batch_key(files)
-        chosen = export_lines.where(F.col("file_name").isin(files))
-        parsed = cut_lineage(ex.parsed_records(chosen))
-        kept = ex.typed_records(parsed).withColumn("_base", ex.base_name(F.col("file_name"))) \
-            .join(ex.manifest_by_file(outlets), "_base", "left").select(*ex.INGEST_COLUMNS)
-        rejected = parsed.where((F.col("kind") == "record") & F.col("reason").isNotNull()) \
-            .select(*ex.QUARANTINE_COLUMNS)
-        kept.write.mode("overwrite").parquet(os.path.join(self.state_dir, "posts", f"batch={key}"))
-        rejected.write.mode("overwrite").parquet(os.path.join(self.state_dir, "quarantine", f"batch={key}"))
-        marker = self.spark.createDataFrame([(f,) for f in files], "file_name string")
-        marker.coalesce(1).write.mode("overwrite").parquet(os.path.join(self.committed_dir, f"batch={key}"))
-        return key
-
-    def run(self, export_lines: DataFrame, outlets: DataFrame, batch_files: int = 4,
+        return export_lines if done is None else export_lines.join(done, "file_name", "left_anti")
+
+    def run_batch(self, lines: DataFrame, outlets: DataFrame) -> None:
+        """Ingest the lines of some whole files and commit them."""
+        key = f"b{uuid.uuid4().hex}"
+        kept, rejected = ex.kept_and_rejected(lines, outlets)
+        kept.write.parquet(os.path.join(self.state_dir, "posts", f"batch={key}"))
+        rejected.write.parquet(os.path.join(self.state_dir, "quarantine", f"batch={key}"))
+        self.commit(lines.select("file_name").distinct(), key)
+
+    def commit(self, files: DataFrame, key: str) -> None:
+        files.write.parquet(os.path.join(self.state_dir, "committed", f"batch={key}"))
+
+    def run(self, export_lines: DataFrame, outlets: DataFrame, batch_bytes: int = BATCH_BYTES,
             max_batches: int | None = None) -> int:
-        """Process pending files in batches; stop after ``max_batches``. Returns batches run."""
-        pending = self.pending_files(export_lines)
-        done = 0
-        for i in range(0, len(pending), batch_files):
-            if max_batches is not None and done >= max_batches:
-                break
-            self.run_batch(export_lines, outlets, pending[i:i + batch_files])
-            done += 1
-        return done
-
-    def _committed_output(self, name: str) -> DataFrame | None:
+        """Take pending files in batches of about ``batch_bytes``; stop after ``max_batches``. Returns batches run."""
+        pending = self.pending_lines(export_lines).select("file_name", "line_no", "line")
+        size = pending.agg(F.sum(F.octet_length("line"))).first()[0] or 0
+        part = F.pmod(F.xxhash64("file_name"), F.lit(math.ceil(size / batch_bytes) or 1)).cast("int")
+        path = os.path.join(self.state_dir, "pending", uuid.uuid4().hex)
+        # Dealt out by range, so that a large file is written by several tasks.
+        pending.withColumn("part", part).repartitionByRange("part", "file_name", "line_no") \
+            .write.partitionBy("part").parquet(path)
+        dealt = self.spark.read.schema("file_name string, line_no long, line string, part int").parquet(path)
+        parts = sorted(r.part for r in dealt.select("part").distinct().collect())[:max_batches]
+        for number in parts:
+            self.run_batch(dealt.where(F.col("part") == number).drop("part"), outlets)
+        return len(parts)
+
+    def _committed_output(self, name: str, schema: str) -> DataFrame | None:
         done = self.committed()
         if done is None:
             return None
-        out = self.spark.read.parquet(os.path.join(self.state_dir, name))
-        batches = done.select("batch").distinct()
-        return out.join(F.broadcast(batches), "batch", "left_semi").drop("batch")
+        out = self.spark.read.schema(f"{schema}, batch string").parquet(os.path.join(self.state_dir, name))
+        return out.join(done.select("batch").distinct(), "batch", "left_semi").drop("batch")
 
     def result(self) -> DataFrame | None:
-        out = self._committed_output("posts")
-        return None if out is None else out.select(*ex.INGEST_COLUMNS)
+        return self._committed_output("posts", ex.INGEST_SCHEMA)
 
     def quarantine(self) -> DataFrame | None:
-        out = self._committed_output("quarantine")
-        return None if out is None else out.select(*ex.QUARANTINE_COLUMNS)
+        return self._committed_output("quarantine", ex.QUARANTINE_SCHEMA)
 
 
 def restartable_ingest(spark: SparkSession, data_dir: str, state_dir: str | None = None,
-                       batch_files: int = 4) -> DataFrame:
+                       batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Incremental ingest of all export files; equal to the kept rows of a full ingest."""
     t = Tables(spark, data_dir)
     job = IncrementalIngest(spark, state_dir or work_dir(spark, "restartable_ingest"))
-    job.run(t.export_lines, t.outlets, batch_files=batch_files)
+    job.run(t.export_lines, t.outlets, batch_bytes)
     out = job.result()
-    if out is None:
-        return ex.export_ingest(t.export_lines.limit(0), t.outlets)
-    return out
+    return spark.createDataFrame([], ex.INGEST_SCHEMA) if out is None else out
 
 
 def ingest_export_files(spark: SparkSession, paths: str | list[str], data_dir: str,
@@ -176,10 +163,6 @@ def ingest_export_files(spark: SparkSession, paths: str | list[str], data_dir: s
     from covertone.sources.raw_files import read_export_lines
     t = Tables(spark, data_dir)
     lines = read_export_lines(spark, paths, root)
-    parsed = cut_lineage(ex.parsed_records(lines))
-    kept = ex.typed_records(parsed).withColumn("_base", ex.base_name(F.col("file_name"))) \
-        .join(ex.manifest_by_file(t.outlets), "_base", "left").select(*ex.INGEST_COLUMNS)
-    rejected = parsed.where((F.col("kind") == "record") & F.col("reason").isNotNull()) \
-        .select(*ex.QUARANTINE_COLUMNS)
+    kept, rejected = ex.kept_and_rejected(lines, t.outlets)
     kept_path, _ = write_ingest(kept, rejected, out_dir or work_dir(spark, "export_files_ingest"))
     return read_ingested(spark, kept_path)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -227,16 +228,17 @@ def approx_polarity_quantiles(spark: SparkSession, data_dir: str, accuracy: int
                     F.col("_q")[2].alias("p90"))
 
 
-def approx_top_people(spark: SparkSession, data_dir: str, share: float = 0.0075) -> DataFrame:
-    """People holding at least ``share`` of an outlet's mentions, with their counts.
+def approx_top_people(spark: SparkSession, data_dir: str, share: float = 0.0075,
+                      tracked: int = 10_000) -> DataFrame:
+    """People holding about ``share`` of an outlet's mentions or more, with estimated counts.
 
-    Counts are combined map-side per (outlet, person), so memory per task is
-    bounded by the distinct names it sees; the cut keeps everyone at or above
-    1% and nobody below 0.5% of the outlet's mentions. The per-outlet totals
-    are one row per outlet (bounded by the manifest), hence the broadcast.
+    Each outlet has one mergeable sketch of at most ``tracked`` names. With 10,000,
+    estimates are at most 0.03% of the outlet's mentions too high, so the cut keeps
+    everyone at or above 1% and nobody below 0.5%.
     """
-    counts = coverage.mention_counts(Corpus(spark, data_dir).mentions)
-    totals = counts.groupBy("outlet").agg(F.sum("mentions").alias("_n"))
-    with_total = counts.join(F.broadcast(totals), "outlet")
-    return with_total.where(F.col("mentions") >= F.col("_n") * F.lit(share)).select(
-        "outlet", "person", F.col("mentions").alias("mentions_estimate"))
+    # No more people than this can hold such a share, errors included.
+    most = math.ceil(1.1 / share)
+    top = F.call_function("approx_top_k", F.col("person"), F.lit(most), F.lit(tracked))
+    found = Corpus(spark, data_dir).mentions.groupBy("outlet").agg(F.count("*").alias("n"), top.alias("top"))
+    people = found.select("outlet", "n", F.inline("top").alias("person", "mentions_estimate"))
+    return people.where(F.col("mentions_estimate") >= F.col("n") * share).drop("n")

@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from covertone.session import cut_lineage
 from covertone.sources.tables import broadcast_if_small
 
 # Lines per chunk of the quote-parity prefix scan.
@@ -43,6 +44,8 @@ INGEST_SCHEMA = """file_name string, line_no bigint, outlet string, post_id stri
 
 QUARANTINE_COLUMNS = ("file_name", "line_no", "n_fields", "reason")
 
+QUARANTINE_SCHEMA = "file_name string, line_no bigint, n_fields int, reason string"
+
 _PLAIN_INT = r"^-?[0-9]+$"
 _TS_SPACE = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
 _TS_ISO = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})\+0000$"
@@ -169,6 +172,15 @@ def export_ingest(export_lines: DataFrame, outlets: DataFrame) -> DataFrame:
     return tagged.select(*INGEST_COLUMNS)
 
 
+def kept_and_rejected(export_lines: DataFrame, outlets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Ingested and quarantined records of some files; the lines are parsed once for both."""
+    parsed = cut_lineage(parsed_records(export_lines))
+    kept = typed_records(parsed).withColumn("_base", base_name(F.col("file_name"))) \
+        .join(manifest_by_file(outlets), "_base", "left").select(*INGEST_COLUMNS)
+    rejected = parsed.where((F.col("kind") == "record") & F.col("reason").isNotNull())
+    return kept, rejected.select(*QUARANTINE_COLUMNS)
+
+
 def export_quarantine(export_lines: DataFrame) -> DataFrame:
     """Every non-empty, non-header record that ingest rejects, with the reason."""
     parsed = parsed_records(export_lines)

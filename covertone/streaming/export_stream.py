@@ -13,7 +13,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from covertone.sources import export_files as ex
 
@@ -24,14 +23,8 @@ def start_export_ingest(spark: SparkSession, source_dir: str, outlets: DataFrame
                         checkpoint_dir: str, available_now: bool = True,
                         files_per_batch: int = 4):
     """Start the stream; returns the ``StreamingQuery``."""
-    manifest = ex.manifest_by_file(outlets)
-
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = ex.parsed_records(batch)
-        kept = ex.typed_records(parsed).withColumn("_base", ex.base_name(F.col("file_name"))) \
-            .join(manifest, "_base", "left").select(*ex.INGEST_COLUMNS)
-        bad = parsed.where((F.col("kind") == "record") & F.col("reason").isNotNull()) \
-            .select(*ex.QUARANTINE_COLUMNS)
+        kept, bad = ex.kept_and_rejected(batch, outlets)
         kept.write.mode("overwrite").parquet(os.path.join(out_dir, "posts", f"batch_id={batch_id}"))
         bad.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine", f"batch_id={batch_id}"))
 

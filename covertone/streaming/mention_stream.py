@@ -74,10 +74,16 @@ class MentionState:
         if version is None:
             return empty
         snap = self.last_snapshot(version)
-        deltas = self.spark.read.parquet(os.path.join(self.state_dir, "posts")).where(F.col("v") <= version)
+        # Batch ids follow one another, so the folders to read are known without listing all.
+        first = 0 if snap is None else snap + 1
+        schema = f"post_id string, fetched_at timestamp_ntz, contrib {_CONTRIB}, v int"
+        deltas = self.spark.createDataFrame([], schema)
+        if first <= version:
+            deltas = self.spark.read.schema(schema).option("basePath", os.path.join(self.state_dir, "posts")) \
+                .parquet(*[self._path("posts", v) for v in range(first, version + 1)])
         if snap is not None:
             base = self.spark.read.parquet(self._path("snapshots", snap)).withColumn("v", F.lit(snap))
-            deltas = base.unionByName(deltas.where(F.col("v") > snap))
+            deltas = base.unionByName(deltas)
         if keys is not None:
             deltas = deltas.join(keys, "post_id", "left_semi")
         latest = deltas.groupBy("post_id").agg(

@@ -22,13 +22,22 @@ def test_restartable_ingest_resumes_without_loss(spark, sf001):
     full = ex.export_ingest(t.export_lines, t.outlets)
     state = tempfile.mkdtemp(prefix="covertone-restart-")
     job = ingest.IncrementalIngest(spark, state)
-    assert job.run(t.export_lines, t.outlets, batch_files=3, max_batches=1) == 1
+    assert job.run(t.export_lines, t.outlets, batch_bytes=100_000, max_batches=1) == 1
     partial = job.result().count()
     assert 0 < partial < full.count()
+
+    class Stopped(ingest.IncrementalIngest):
+        def commit(self, files, key):
+            raise InterruptedError("stopped after the outputs, before the commit")
+
+    with pytest.raises(InterruptedError):
+        Stopped(spark, state).run(t.export_lines, t.outlets)
+    assert job.result().count() == partial
     # A new run picks up only the files not yet committed, in a different batch size.
     again = ingest.IncrementalIngest(spark, state)
-    again.run(t.export_lines, t.outlets, batch_files=5)
-    assert again.pending_files(t.export_lines) == []
+    assert again.run(t.export_lines, t.outlets, batch_bytes=50_000) > 1
+    assert again.pending_lines(t.export_lines).isEmpty()
+    assert again.run(t.export_lines, t.outlets) == 0
     res = again.result()
     assert res.count() == full.count()
     assert _keys(res) == _keys(full)
