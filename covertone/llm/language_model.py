@@ -29,7 +29,9 @@ FEATURES = 1 << 13
 # Rounds of distributed training; each takes another part of the texts.
 ROUNDS = 2
 STEP_TOKENS = 8_192
-RATE = 0.5
+RATE = 0.2
+# Added to a feature's squared gradients, so that one sight of a rare feature moves it little.
+DAMPING = 1.0
 # At most this many of the most frequent words are held by every task; the counts
 # of all others are joined.
 FREQUENT = 500_000
@@ -88,12 +90,17 @@ def _learn(weights: np.ndarray, squares: np.ndarray, tokens: Tokens) -> None:
             active, at = np.unique(column[order], return_index=True)
             gradient = np.add.reduceat(miss[order], at)
             squares[active] += np.square(gradient).mean(axis=1, keepdims=True)
-            weights[active] += RATE * gradient / np.sqrt(squares[active] + 1e-6)
+            weights[active] += RATE * gradient / np.sqrt(squares[active] + DAMPING)
 
 
-def fit_class_weights(docs: DataFrame) -> np.ndarray:
-    """Train on all texts: tasks update copies of the weights, which are then averaged by tokens seen."""
+def fit_class_weights(docs: DataFrame, class_tokens: np.ndarray) -> np.ndarray:
+    """Train on all texts: tasks update copies of the weights, which are then averaged by tokens seen.
+
+    Training starts from how often each class occurs (``class_tokens``), which is
+    what the model falls back to where the words before tell nothing.
+    """
     weights = np.zeros((FEATURES, CLASSES), np.float32)
+    weights[0] = np.log((class_tokens + 1) / (class_tokens + 1).sum())
     for turn in range(ROUNDS):
         shared = docs.sparkSession.sparkContext.broadcast(weights)
 
@@ -167,7 +174,7 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
         per_class[:, row["class"]] = row.n, row.words
     total, distinct = int(per_class[0].sum()), int(per_class[1].sum())
     least, frequent, often = _frequent(counts)
-    shared = docs.sparkSession.sparkContext.broadcast((fit_class_weights(known), frequent, often, per_class))
+    shared = docs.sparkSession.sparkContext.broadcast((fit_class_weights(known, per_class[0]), frequent, often, per_class))
 
     new = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
     rest = [c for c in docs.columns if c != "text" and c not in new]

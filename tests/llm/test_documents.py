@@ -168,6 +168,16 @@ def test_word_likelihoods(spark, stored, docs):
         assert found[i].score < 0
 
 
+def test_words_before_help_to_predict_held_out_texts(spark, stored):
+    """Made-up texts in two vocabularies: the words before tell which one a text uses."""
+    pick = random.Random(5)
+    words = [["".join(pick.choices(sounds, k=4)) for _ in range(60)] for sounds in ("abcd", "wxyz")]
+    rows = [(i, " ".join(pick.choices(words[i % 2], k=80)), None, "s", 0) for i in range(300)]
+    found = language_model.document_likelihoods(spark, stored("documents", rows, SCHEMA)).where("held_out").collect()
+    assert len(found) > 20
+    assert sum(r.score for r in found) > sum(r.base_score for r in found)
+
+
 def test_languages_of_held_out_texts(spark, stored):
     pick, sounds = random.Random(1), {"aa": ["ka", "to", "mi", "ru"], "bb": ["sch", "ver", "ung", "ei"], "cc": ["ção", "lh", "os", "é"]}
     rows = [(i, " ".join("".join(pick.choices(sounds[k], k=3)) for _ in range(12)), k, "s", 0)
