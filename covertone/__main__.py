@@ -10,9 +10,9 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from covertone.plans import articles, ingest, insights, model, outputs, report
+from covertone.plans import articles, ingest, insights, model, outputs, people, refresh, report
 
-MODULES = (report, ingest, articles, insights, model, outputs)
+MODULES = (report, ingest, articles, insights, people, model, outputs, refresh)
 
 
 def jobs() -> dict:

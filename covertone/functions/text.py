@@ -54,6 +54,12 @@ def link_host(link: Column) -> Column:
     return F.regexp_replace(host, r"^www\.", "")
 
 
+def terms(text: Column) -> Column:
+    """Lower-cased words of more than one letter, without a final possessive, in order."""
+    words = F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+(?:['’]\p{L}+)*"), 0)
+    return F.filter(F.transform(words, drop_possessive), lambda w: F.length(w) > 1)
+
+
 def indices(arr: Column) -> Column:
     """0-based positions of an array (empty for an empty array)."""
     return F.when(F.size(arr) > 0, F.sequence(F.lit(0), F.size(arr) - 1)) \

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 FEATURES = ("kw1", "kw2", "kw3", "polarity", "subjectivity")
 MAX_CATEGORIES = 4
 TRAIN_PERCENT = 70
-SEED = 643
+SEED = 17
 
 
 def features(keyword_counts: DataFrame, sentiment: DataFrame, posts: DataFrame) -> DataFrame:

@@ -14,6 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from covertone.functions.text import terms
+from covertone.sources.tables import broadcast_if_small
+
 EXACT = "decimal(38,18)"
 
 
@@ -102,13 +105,19 @@ def name_normalization(mentions: DataFrame) -> DataFrame:
 
 def alias_resolution(mentions: DataFrame, aliases: DataFrame) -> DataFrame:
     """One exact, single-hop alias lookup per normalised name."""
-    from covertone.sources.tables import broadcast_if_small
     people = mentions.groupBy("person").agg(F.count(F.lit(1)).alias("mentions"))
     table = broadcast_if_small(aliases.select(F.col("alias").alias("person"), "canonical"))
     out = people.join(table, "person", "left")
     return out.select("person", F.coalesce("canonical", "person").alias("canonical"), "mentions")
 
 
+def with_canonical_names(mentions: DataFrame, name_aliases: DataFrame) -> DataFrame:
+    """Mentions with each person's canonical name where the alias table has one (one hop)."""
+    names = broadcast_if_small(name_aliases.select(F.col("alias").alias("person"), "canonical"))
+    return mentions.join(names, "person", "left").withColumn("person", F.coalesce("canonical", "person")) \
+        .drop("canonical")
+
+
 def entity_corpus(mentions: DataFrame) -> DataFrame:
     """Per post, its raw person names in order, each preceded by one space."""
     grouped = mentions.groupBy("post_id", "outlet").agg(
@@ -146,11 +155,7 @@ def keyword_counts(posts: DataFrame, mentions: DataFrame, terms: DataFrame) -> D
 
 def name_cloud_terms(mentions: DataFrame, stop_words: DataFrame, k: int = 200) -> DataFrame:
     """Single-word weights behind each outlet's name cloud."""
-    from covertone.sources.tables import broadcast_if_small
-    words = mentions.select("outlet", F.explode(F.regexp_extract_all(
-        F.lower("raw_name"), F.lit(r"\p{L}+(?:['’]\p{L}+)*"), 0)).alias("w"))
-    words = words.select("outlet", F.regexp_replace("w", r"['’]s$", "").alias("term"))
-    words = words.where(F.length("term") > 1)
+    words = mentions.select("outlet", F.explode(terms(F.col("raw_name"))).alias("term"))
     words = words.join(broadcast_if_small(stop_words.select(F.col("word").alias("term"))),
                        "term", "left_anti")
     counts = words.groupBy("outlet", "term").agg(F.count(F.lit(1)).alias("n"))

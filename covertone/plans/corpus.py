@@ -88,5 +88,15 @@ class Corpus:
     def average_polarity(self) -> DataFrame:
         return coverage.average_polarity(self.mentions_pol)
 
+    def enriched(self, *more: str) -> DataFrame:
+        """Posts with their ordered raw person names and sentiment, and ``more`` columns of the posts."""
+        names = self.mentions.groupBy("post_id").agg(
+            F.array_sort(F.collect_list(F.struct("pos", "raw_name"))).alias("_n"))
+        joined = self.posts.join(names, "post_id", "left").join(
+            self.sentiment.select("post_id", "polarity", "subjectivity"), "post_id")
+        persons = F.coalesce(F.col("_n.raw_name"), F.array().cast("array<string>"))
+        return joined.select("post_id", "outlet", "message", "description", "likes_count", "comments_count",
+                             "shares_count", persons.alias("persons"), "polarity", "subjectivity", *more)
+
     def report(self, k: int = 200) -> DataFrame:
         return coverage.person_report(self.average_polarity, k)

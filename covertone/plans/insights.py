@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covertone.functions.text import month_start
@@ -28,20 +28,22 @@ def monthly_person_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("outlet", "person", "month", "mentions", "avg_polarity")
 
 
+def election_year(posted_at: Column) -> Column:
+    """The election year whose run-up (its last days up to and including election day) holds a time, else null."""
+    day, year = F.to_date(posted_at), F.lit(None).cast("int")
+    for number, last in ELECTION_DAYS.items():
+        first = last - dt.timedelta(days=RUN_UP_DAYS - 1)
+        year = F.when(day.between(F.lit(first), F.lit(last)), F.lit(number)).otherwise(year)
+    return year
+
+
 def election_window_coverage(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """Top people per outlet in the 60 days up to and including each election day."""
-    day = F.to_date("posted_at")
-    in_window = F.lit(False)
-    for d in ELECTION_DAYS.values():
-        in_window = in_window | day.between(F.lit(d - dt.timedelta(days=RUN_UP_DAYS - 1)), F.lit(d))
+    posts = Corpus(spark, data_dir).posts
     # Only posts of the windows are analysed.
-    m = _mentions_dated(Corpus(spark, data_dir, posts=Corpus(spark, data_dir).posts.where(in_window)))
-    year = None
-    for y, d in ELECTION_DAYS.items():
-        start = d - dt.timedelta(days=RUN_UP_DAYS - 1)
-        cond = day.between(F.lit(start), F.lit(d))
-        year = F.when(cond, F.lit(y)) if year is None else year.when(cond, F.lit(y))
-    windowed = m.withColumn("election_year", year.cast("int")).where(F.col("election_year").isNotNull())
+    year = election_year(F.col("posted_at"))
+    windowed = _mentions_dated(Corpus(spark, data_dir, posts=posts.where(year.isNotNull()))) \
+        .withColumn("election_year", year)
     avg = coverage.average_polarity(windowed, keys=("election_year", "outlet", "person"))
     ranked = coverage.rank_within(avg, ["election_year", "outlet"], [F.desc("mentions"), F.asc("person")], top)
     return ranked.select("election_year", "outlet", "rank", "person", "mentions", "avg_polarity")

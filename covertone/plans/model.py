@@ -13,20 +13,24 @@ from covertone.plans.corpus import Corpus
 from covertone.session import cut_lineage, work_dir
 
 
-def _features(c: Corpus) -> DataFrame:
+def feature_rows(c: Corpus) -> DataFrame:
     kw = coverage.keyword_counts(c.posts, c.mentions, c.tables.tracked_terms)
     return eng.features(kw, c.sentiment, c.posts)
 
 
-def _split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def split_rows(c: Corpus) -> tuple[DataFrame, DataFrame]:
     """Materialised (train, test) feature rows; fitting reads them many times."""
-    rows = cut_lineage(eng.with_side(_features(Corpus(spark, data_dir))))
+    rows = cut_lineage(eng.with_side(feature_rows(c)))
     return rows.where(F.col("side") == "train"), rows.where(F.col("side") == "test")
 
 
+def _split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return split_rows(Corpus(spark, data_dir))
+
+
 def engagement_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """post_id, outlet, kw1, kw2, kw3, polarity, subjectivity, label."""
-    return _features(Corpus(spark, data_dir))
+    return feature_rows(Corpus(spark, data_dir))
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,8 +12,9 @@ from covertone.plans import ingest as ingest_jobs
 from covertone.plans.corpus import Corpus
 from covertone.session import cut_lineage, work_dir
 from covertone.sources import export_files as ex
+from covertone.sources.archive import tag_outlets
 from covertone.sources.raw_files import read_export_lines
-from covertone.sources.tables import Tables, broadcast_if_small
+from covertone.sources.tables import Tables
 
 REPORT_COLUMNS = ("outlet", "rank", "person", "mentions", "avg_polarity")
 
@@ -58,13 +59,6 @@ def _ingested_posts(kept: DataFrame) -> DataFrame:
         F.col("shares").alias("shares_count"), "link", "posted_at")
 
 
-def with_canonical_names(mentions: DataFrame, name_aliases: DataFrame) -> DataFrame:
-    """Mentions with each person's canonical name where the alias table has one (one hop)."""
-    names = broadcast_if_small(name_aliases.select(F.col("alias").alias("person"), "canonical"))
-    return mentions.join(names, "person", "left").withColumn("person", F.coalesce("canonical", "person")) \
-        .drop("canonical")
-
-
 def csv_folder_report(spark: SparkSession, data_dir: str, csv_dir: str, out_dir: str | None = None,
                       merge_aliases: bool = True, k: int = 200) -> DataFrame:
     """The per-outlet person report straight from a folder of raw CSV export files.
@@ -96,15 +90,7 @@ def outlet_report_run(spark: SparkSession, data_dir: str, out_dir: str | None =
     posts = _ingested_posts(ingest_jobs.read_ingested(spark, kept_path))
 
     c = Corpus(spark, data_dir, posts=posts)
-    names = c.mentions.groupBy("post_id").agg(
-        F.array_sort(F.collect_list(F.struct("pos", "raw_name"))).alias("_n"))
-    enriched = (c.posts.join(names, "post_id", "left")
-                .join(c.sentiment.select("post_id", "polarity", "subjectivity"), "post_id")
-                .select("post_id", "outlet", "message", "description", "likes_count",
-                        "comments_count", "shares_count",
-                        F.coalesce(F.transform("_n", lambda x: x["raw_name"]),
-                                   F.array().cast("array<string>")).alias("persons"),
-                        "polarity", "subjectivity", "posted_at"))
+    enriched = c.enriched("posted_at")
     enriched_path = os.path.join(root, "enriched_posts")
     enriched.write.mode("overwrite").parquet(enriched_path)
     mentions_path = os.path.join(root, "person_mentions")
@@ -114,7 +100,7 @@ def outlet_report_run(spark: SparkSession, data_dir: str, out_dir: str | None =
     stored_mentions = spark.read.schema(c.mentions.schema).parquet(mentions_path)
     stored_scores = spark.read.schema(enriched.schema).parquet(enriched_path).select("post_id", "polarity")
     if merge_aliases:
-        stored_mentions = with_canonical_names(stored_mentions, t.name_aliases)
+        stored_mentions = coverage.with_canonical_names(stored_mentions, t.name_aliases)
     stored = Corpus(spark, data_dir, posts=posts, mentions=stored_mentions, sentiment=stored_scores)
     tables = report_tables(stored, k)
     report = None
@@ -125,21 +111,23 @@ def outlet_report_run(spark: SparkSession, data_dir: str, out_dir: str | None =
     return report.select(*REPORT_COLUMNS)
 
 
+def accepted_posts(merged: DataFrame, outlets: DataFrame) -> DataFrame:
+    """Rows of a merged archive that reports can use: of listed outlets, with nothing missing."""
+    complete = merged.dropna(subset=["page_id", "message", "description", "likes", "comments", "shares",
+                                     "link", "posted_at"])
+    return tag_outlets(complete, outlets, "inner").select(
+        "post_id", "outlet", "message", "description", F.col("likes").alias("likes_count"),
+        F.col("comments").alias("comments_count"), F.col("shares").alias("shares_count"),
+        "link", "posted_at")
+
+
 def report_after_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the latest export into the archive, then rebuild and replace the person report."""
     root = out_dir or work_dir(spark, "report_after_upsert")
     t = Tables(spark, data_dir)
     merged = ingest_jobs.merge_archive(spark, ex.archive_candidates(t.page_posts), t.export_lines,
                                        t.outlets, os.path.join(root, "archive"))
-    required = ["page_id", "message", "description", "likes", "comments", "shares", "link", "posted_at"]
-    complete = F.lit(True)
-    for col in required:
-        complete = complete & F.col(col).isNotNull()
-    manifest = broadcast_if_small(t.outlets.select("page_id", "outlet"))
-    posts = merged.where(complete).join(manifest, "page_id").select(
-        "post_id", "outlet", "message", "description", F.col("likes").alias("likes_count"),
-        F.col("comments").alias("comments_count"), F.col("shares").alias("shares_count"),
-        "link", "posted_at")
+    posts = accepted_posts(merged, t.outlets)
     report = Corpus(spark, data_dir, posts=posts).report(200)
     stored = write_by_outlet(report, os.path.join(root, "outlet_person_report"))
     return stored.select(*REPORT_COLUMNS)

@@ -79,17 +79,7 @@ def enriched_posts(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
     ``Corpus.from_enriched`` starts reports and models from it without analysing texts again.
     """
-    c = Corpus(spark, data_dir)
-    names = c.mentions.groupBy("post_id").agg(
-        F.array_sort(F.collect_list(F.struct("pos", "raw_name"))).alias("_n"))
-    joined = (c.posts.join(names, "post_id", "left")
-              .join(c.sentiment.select("post_id", "polarity", "subjectivity"), "post_id"))
-    enriched = joined.select(
-        "post_id", "outlet", "message", "description", "likes_count", "comments_count",
-        "shares_count",
-        F.coalesce(F.transform("_n", lambda x: x["raw_name"]),
-                   F.array().cast("array<string>")).alias("persons"),
-        "polarity", "subjectivity")
+    enriched = Corpus(spark, data_dir).enriched()
     path = out_dir or work_dir(spark, "enriched_posts")
     enriched.write.mode("overwrite").parquet(path)
     return spark.read.schema(enriched.schema).parquet(path)
