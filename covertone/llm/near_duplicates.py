@@ -1,9 +1,12 @@
 """Joining documents whose word 5-grams overlap, with a forest of MinHash prefix tries.
 
 1. Documents with the same set of n-grams are one text from here on.
-2. Each tree of the forest sorts texts by a label of MinHash values. Texts that
-   share a prefix of a label are candidates. The prefix starts at the whole
-   label and is shortened until similar pairs meet with the target recall.
+2. Each tree of the forest is a trie of labels of MinHash values, kept as the
+   sorted list of all whole labels. Texts that share a prefix of a label stand
+   next to each other there and are candidates. The prefix starts at the whole
+   label and is shortened level by level until pairs of the wanted similarity
+   meet with the target recall. That level depends on the similarity alone, so
+   it is the same for all texts.
 3. Texts linked by candidates, however indirectly, form a family. All pairs of
    a family are verified by exact Jaccard similarity, in blocks of bounded
    size, and only link counts and local groups leave a block.
@@ -11,6 +14,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,7 +31,7 @@ WORDS = 5
 SIMILARITY = 0.8
 TREES = 24
 LABEL = 8
-RECALL = 0.999
+RECALL = 0.99999
 
 # Texts of a family that are compared with as many others at a time.
 BLOCK = 128
@@ -35,12 +39,17 @@ BLOCK = 128
 COLUMNS = 1 << 16
 
 
-def prefix_length(similarity: float = SIMILARITY, recall: float = RECALL) -> int:
-    """The longest label prefix with which pairs of this similarity meet in some tree often enough."""
-    for length in range(LABEL, 1, -1):
+def forest_shape(similarity: float = SIMILARITY, recall: float = RECALL) -> tuple[int, int]:
+    """How many trees, and the longest label prefix with which pairs of this similarity meet in one often enough.
+
+    Where even one value is too long for the usual number of trees, there are more.
+    """
+    if not 0 < similarity <= 1:
+        raise ValueError("similarity must be above 0 and at most 1")
+    for length in range(LABEL, 0, -1):
         if 1 - (1 - similarity**length) ** TREES >= recall:
-            return length
-    return 1
+            return TREES, length
+    return math.ceil(math.log(1 - recall) / math.log(1 - similarity)), 1
 
 
 def gram_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -72,37 +81,69 @@ def set_hashes(grams: np.ndarray, at: np.ndarray) -> np.ndarray:
     return mixed(np.diff(sums) + np.diff(at).astype(np.uint64)).view(np.int64)
 
 
-def _prefixes(grams: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
-    """Hash of each text's label prefix in each tree; texts without n-grams are left out."""
-    starts = at[:-1][np.diff(at) > 0]
+def _labels(grams: np.ndarray, at: np.ndarray, trees: int) -> pa.ListArray:
+    """Each text's label in each tree, as bytes that sort by tree, then value by value; none without n-grams."""
+    full = np.diff(at) > 0
+    starts = at[:-1][full]
     short, seeds = (grams >> np.uint64(32)).astype(np.uint32), np.random.default_rng(5)
-    found = np.zeros((len(starts), TREES), np.uint64)
-    for tree in range(TREES):
+    found = np.zeros((len(starts), trees, 1 + LABEL), ">u4")
+    found[:, :, 0] = np.arange(trees)
+    for tree in range(trees if len(starts) else 0):
         for level in range(LABEL):
             factor, turn = seeds.integers(2**31, size=2, dtype=np.uint32)
-            if level < length:
-                least = np.minimum.reduceat((short ^ turn) * (2 * factor + np.uint32(1)), starts)
-                found[:, tree] = mixed(found[:, tree] + least + np.uint64(tree + 1))
-    return found.view(np.int64)
+            found[:, tree, 1 + level] = np.minimum.reduceat((short ^ turn) * (2 * factor + np.uint32(1)), starts)
+    ends = np.arange(len(starts) * trees + 1, dtype=np.int32) * (4 + 4 * LABEL)
+    labels = pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(found.tobytes())])
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(full) * trees]).astype(np.int32)), labels)
 
 
-def _sketches(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text_id`` (hash of the n-gram set, null without words) and label ``prefixes``."""
-    length = prefix_length()
+def _sketches(docs: DataFrame, trees: int) -> DataFrame:
+    """``doc_id``, ``text_id`` (hash of the n-gram set, null without words) and ``labels``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in blocks(batch):
                 grams, at = gram_sets(part["text"])
-                full = np.diff(at) > 0
-                lists = iter(_prefixes(grams, at, length) if full.any() else [])
                 yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], pa.array(set_hashes(grams, at), mask=~full),
-                     pa.array([next(lists) if f else None for f in full], pa.list_(pa.int64()))],
-                    ["doc_id", "text_id", "prefixes"])
+                    [part["doc_id"], pa.array(set_hashes(grams, at), mask=np.diff(at) == 0), _labels(grams, at, trees)],
+                    ["doc_id", "text_id", "labels"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, text_id long, prefixes array<long>")
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, text_id long, labels array<binary>")
+
+
+def _candidates(texts: DataFrame, length: int) -> DataFrame:
+    """Links (``a``, ``b``) that join all texts with a common label prefix of ``length`` values in some tree."""
+    forest = cut_lineage(texts.select("text_id", F.explode("labels").alias("label")))
+    size = 4 + 4 * length
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Link each text with the first one of its prefix; ``prefix`` is given where the next task may go on with it."""
+        hub, last, begun = 0, None, False
+        for batch in batches:
+            if not len(batch):
+                continue
+            ids = batch["text_id"].to_numpy()
+            labels = np.frombuffer(b"".join(batch["label"].to_pylist()), np.uint8).reshape(len(ids), -1)[:, :size]
+            new = np.ones(len(ids), bool)
+            new[1:] = (labels[1:] != labels[:-1]).any(axis=1)
+            new[0] = last is None or labels[0].tobytes() != last
+            hubs = np.concatenate([[hub], ids[new]])[np.cumsum(new)]
+            edge = [None] * len(ids)
+            if not begun:
+                edge[0], begun = labels[0].tobytes(), True
+            hub, last = int(hubs[-1]), labels[-1].tobytes()
+            kept = (ids != hubs) | np.array([e is not None for e in edge])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids), pa.array(hubs), pa.array(edge, pa.binary())], ["a", "b", "prefix"]).filter(pa.array(kept))
+        if begun:
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([hub]), pa.array([hub]), pa.array([last], pa.binary())], ["a", "b", "prefix"])
+
+    found = cut_lineage(forest.sort("label", "text_id").mapInArrow(run, "a long, b long, prefix binary"))
+    edges = found.filter("prefix is not null")
+    across = edges.join(edges.groupBy("prefix").agg(F.min("b").alias("hub")), "prefix").select("a", F.col("hub").alias("b"))
+    return found.select("a", "b").unionByName(across).filter("a != b").distinct()
 
 
 def _similar(ids: np.ndarray, copies: np.ndarray, side: np.ndarray, sets: list[np.ndarray],
@@ -146,15 +187,12 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     rows are copies. Rows with a null ``doc_id`` are compared like all others.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
-    sketches = cut_lineage(_sketches(docs))
+    trees, length = forest_shape(similarity)
+    sketches = cut_lineage(_sketches(docs, trees))
     worded = sketches.filter("text_id is not null")
     texts = worded.groupBy("text_id").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"),
-                                          F.min("prefixes").alias("prefixes"))
-    # The hub of a prefix is the least text that has it; prefixes of one text lead nowhere.
-    met = cut_lineage(texts.select("text_id", F.explode("prefixes").alias("prefix")))
-    hubs = met.groupBy("prefix").agg(F.min("text_id").alias("hub"), F.count("*").alias("n")).filter("n > 1")
-    links = met.join(hubs, "prefix").filter("text_id != hub").select(
-        F.col("text_id").alias("a"), F.col("hub").alias("b")).distinct()
+                                          F.min("labels").alias("labels"))
+    links = _candidates(texts, length)
     families = connected_components(links.select(F.col("a").alias("name")).limit(0), links)
     families = cut_lineage(families.select(F.col("name").alias("text_id"), F.col("cluster").alias("family")))
 

@@ -131,6 +131,21 @@ def test_near_duplicates(spark, stored, docs):
         assert all(found[k].class_id == k and not found[k].n_links for k in (0, 3, 7, 8, 9, 13))
 
 
+@pytest.mark.parametrize("similarity", [0.1, 0.5, 0.8])
+def test_near_duplicates_are_all_found_at_any_similarity(spark, similarity):
+    """Made-up pairs of texts whose similarity lies just above or below the wanted one."""
+    pick, texts = random.Random(8), []
+    for i in range(150):
+        words = [f"w{pick.randrange(10**9)}" for _ in range(104)]
+        shared = round(200 * similarity / (1 + similarity)) + pick.choice([-2, 1, 2])
+        texts += [" ".join(words), " ".join(words[:shared + 4] + [f"v{pick.randrange(10**9)}" for _ in range(100 - shared)])]
+    grams = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.n_links for r in near_duplicates.near_duplicates(docs, similarity).collect()}
+    links = {i: int(len(grams[i] & grams[i ^ 1]) / len(grams[i] | grams[i ^ 1]) >= similarity) for i in range(300)}
+    assert found == links and 100 < sum(links.values()) < 300
+
+
 def test_private_data(spark, stored, docs):
     found = {r.doc_id: r for r in private_data.document_private_data(spark, stored("documents", docs, SCHEMA)).collect()}
     assert len(found) == len(docs)
