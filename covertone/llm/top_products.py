@@ -78,6 +78,12 @@ class _Search:
         filled = np.concatenate([self.filled[rows], other], axis=1)
         # ~x falls as x rises, without overflow.
         order = np.lexsort((found, ~scores, ~filled), axis=1)
+        ranked = [np.take_along_axis(values, order, axis=1) for values in (found, scores, filled)]
+        again = np.logical_and.reduce([values[:, 1:] == values[:, :-1] for values in ranked]) & ranked[2][:, 1:]
+        if again.any():
+            # Repeated vectors take one place.
+            np.put_along_axis(filled, order[:, 1:], ranked[2][:, 1:] & ~again, axis=1)
+            order = np.lexsort((found, ~scores, ~filled), axis=1)
         best = order[:, :self.scores.shape[1]]
         for to, values in ((self.scores, scores), (self.found, found), (self.filled, filled)):
             to[rows] = np.take_along_axis(values, best, axis=1)
@@ -89,18 +95,23 @@ def top_products(queries: DataFrame, vectors: DataFrame, k: int = 10) -> DataFra
     Both sides hold ``vec_id`` and ``vector`` (array of longs, without nulls). Of
     vectors of different lengths, the shorter one counts as ending in zeros.
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; equal scores
-    rank by smaller id. All vectors are searched for all queries. Queries are
+    rank by smaller id. All vectors are searched for all queries. Repeated rows
+    count once on either side; queries that share an id but not the vector are
+    ranked each on its own. Rows with a null ``vec_id`` are left out, as no result
+    could name them. Queries are
     held by the tasks in slices of bounded size, each with a pass over the vectors.
     """
+    queries = queries.filter("vec_id is not null").select("vec_id", "vector").distinct()
+    vectors = vectors.filter("vec_id is not null")
     size = queries.agg(F.sum(F.size("vector")).alias("n")).first().n or 0
     passes = max(1, math.ceil(size / PASS_COMPONENTS))
     found = None
     for i in range(passes):
-        part = queries.filter(F.pmod(F.xxhash64("vec_id"), F.lit(passes)) == i).select("vec_id", "vector").toArrow()
-        one = _search(part.combine_chunks(), vectors, k)
+        part = queries.filter(F.pmod(F.xxhash64("vec_id"), F.lit(passes)) == i).toArrow()
+        one = _search(part.combine_chunks(), vectors, k).withColumn("slice", F.lit(i))
         found = one if found is None else found.unionByName(one)
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
+    best = Window.partitionBy("slice", "query").orderBy(F.desc("score"), "vec_id")
+    ranked = found.distinct().withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
@@ -116,10 +127,10 @@ def _search(queries: pa.Table, vectors: DataFrame, k: int) -> DataFrame:
                 search.visit(batch["vec_id"].to_numpy(), _matrix(batch["vector"], matrix.shape[1]))
         rows, places = np.nonzero(search.filled)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(ids[rows]), pa.array(search.found[rows, places]), pa.array(search.scores[rows, places])],
-            ["query_id", "vec_id", "score"])
+            [pa.array(rows), pa.array(ids[rows]), pa.array(search.found[rows, places]), pa.array(search.scores[rows, places])],
+            ["query", "query_id", "vec_id", "score"])
 
-    return vectors.select("vec_id", "vector").mapInArrow(run, "query_id long, vec_id long, score long")
+    return vectors.select("vec_id", "vector").mapInArrow(run, "query long, query_id long, vec_id long, score long")
 
 
 def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

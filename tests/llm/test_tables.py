@@ -43,6 +43,16 @@ def test_inner_products(spark, stored):
     assert sorted(map(tuple, found.collect())) == expected
 
 
+def test_inner_products_of_repeated_and_nameless_vectors(spark):
+    rows = [(i, [i, 1]) for i in range(30)]
+    vectors = spark.createDataFrame(rows + rows[20:] + [(None, [99, 1])], "vec_id long, vector array<long>").coalesce(1)
+    queries = spark.createDataFrame([(5, [1, 0]), (5, [1, 0]), (5, [-1, 0]), (None, [1, 0])], vectors.schema)
+    found = top_products.top_products(queries, vectors, 10).collect()
+    up = [(5, rank, 30 - rank, 30 - rank) for rank in range(1, 11)]
+    down = [(5, rank, i, -i) for rank, i in enumerate([0, 1, 2, 3, 4, 6, 7, 8, 9, 10], 1)]
+    assert sorted(map(tuple, found)) == sorted(up + down)
+
+
 def test_pipeline(spark, stored):
     pick = random.Random(6)
     text = lambda n: " ".join("".join(pick.choices("abcdefgh", k=6)) for _ in range(n))
