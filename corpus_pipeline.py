@@ -25,8 +25,15 @@ LEAST_LANGUAGE_SCORE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Reject documents without letters or without a clear language."""
-    found = identify_languages(docs, fit_language_model(docs))
+    """Reject documents without letters or without a clear language.
+
+    Languages are learnt from the labels in ``lang``. Where no row has one, no
+    language can be told, and all documents with letters stay.
+    """
+    model = fit_language_model(docs)
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(docs, model)
     kept = found.filter((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
     return kept.select(*docs.columns)
 

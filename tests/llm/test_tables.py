@@ -64,3 +64,9 @@ def test_pipeline(spark, stored):
     folder = stored("documents", rows, schema)
     assert {r.doc_id for r in corpus_pipeline.run(spark, folder).collect()} == {1, 2, 7}
     assert corpus_pipeline.run(spark, stored("documents", [], schema)).count() == 0
+
+
+def test_documents_without_any_language_label_stay(spark):
+    rows = [(1, "some words", None), (2, "12 !", None), (3, None, None), (4, "слово", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {1, 4}
