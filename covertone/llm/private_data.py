@@ -1,10 +1,11 @@
 """Finding and removing personal data, and the words that would give it away.
 
 E-mail addresses, IP addresses, card and phone numbers are found by their form.
-A word beside such an entity can reveal it even when the entity itself is gone.
-How much a word discloses is measured over the whole corpus: the information it
-shares with the entity (pointwise mutual information), as a part of all the
-information in the entity. Words above a threshold are removed beside it as well.
+A word that comes with such an entity can reveal it even when the entity itself is
+gone. How much a word discloses is measured by the documents that hold both: the
+information it shares with the entity (pointwise mutual information), as a part of
+all the information in the entity. Words above a threshold are removed wherever
+they stand, in all documents.
 
 Everything runs as built-in Spark functions.
 """
@@ -27,15 +28,16 @@ PATTERNS = {
 }
 KINDS = (*PATTERNS, "term")
 
-# How near a word must be to an entity, in characters, and how often they must meet.
-NEAR = 60
+# In how many documents a word and an entity must meet.
 LEAST_MEETINGS = 3
 DISCLOSURE = 0.95
 # Up to this many words are sent to all tasks to be counted; more are joined by shuffling.
 SENT_WORDS = 500_000
 
 SPAN = "struct<start:int,kind:int,end:int>"
-WORD = r"\p{L}{4,}+"
+LETTER = r"\p{L}\p{M}"
+# Words of one to three letters can be names unless they begin with a small letter.
+NAME_OR_LONG = r"^(?:\P{Ll}|.{4})"
 
 
 def _digits(text: Column) -> Column:
@@ -92,47 +94,50 @@ def _valid_spans(text: Column, kind: str, number: int) -> Column:
                   F.filter(spans, lambda span: span.isNotNull())).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 
-def _neighbours(docs: DataFrame) -> DataFrame:
-    """Words near each entity: ``doc_id``, ``text_hash``, ``entity``, ``term`` and where the term stands."""
-    entities = docs.filter(F.size("_base") > 0).select("doc_id", "text_hash", "text", F.inline("_base"))
-    before = F.least("start", F.lit(NEAR))
-    sides = entities.select(
-        "doc_id", "text_hash", "start", "end",
-        F.lower(F.col("text").substr(F.col("start") + 1, F.col("end") - F.col("start"))).alias("entity"),
-        F.explode(F.array(
-            F.struct((F.col("start") - before).alias("at"),
-                     F.col("text").substr(F.col("start") - before + 1, before).alias("near")),
-            F.struct(F.col("end").alias("at"), F.col("text").substr(F.col("end") + 1, F.lit(NEAR)).alias("near"))
-        )).alias("side"))
-    # A word that the edge of the neighbourhood may have cut is left out.
-    pattern = rf"(?<=\P{{L}}){WORD}(?=\P{{L}})"
-    words = sides.select("doc_id", "text_hash", "entity", "side.at", "side.near",
-                         F.regexp_extract_all("side.near", F.lit(pattern), F.lit(0)).alias("words"))
-    spans = words.filter(F.size("words") > 0).select(
-        "doc_id", "text_hash", "entity", "at", "near",
-        F.inline(_located(F.col("near"), pattern, F.col("words"), len(PATTERNS))))
-    return spans.select(
-        "doc_id", "text_hash", "entity",
-        F.lower(F.col("near").substr(F.col("start") + 1, F.col("end") - F.col("start"))).alias("term"),
-        (F.col("at") + F.col("start")).alias("start"), (F.col("at") + F.col("end")).alias("end"))
-
-
-def disclosing_terms(docs: DataFrame, neighbours: DataFrame, disclosure: float = DISCLOSURE) -> DataFrame:
-    """Pairs (``entity``, ``term``) where the term gives the entity away."""
-    met = neighbours.groupBy("entity", "term").agg(F.count("*").alias("together")).filter(
-        F.col("together") >= LEAST_MEETINGS)
-    met = cut_lineage(met)
-    terms = met.select("term").distinct()
-    words = docs.select(F.explode(F.split(F.lower("text"), r"\P{L}+")).alias("term"))
-    if terms.count() <= SENT_WORDS:
-        terms = F.broadcast(terms)
-    counts = words.join(terms, "term", "left_semi").groupBy("term").agg(F.count("*").alias("n_term"))
-    entities = neighbours.select("doc_id", "text_hash", "entity").distinct().groupBy("entity").agg(
-        F.count("*").alias("n_entity"))
-    total = docs.agg(F.sum(F.length("text") / 6).alias("n")).first().n or 1.0
+def _words(text: Column) -> Column:
+    """The distinct words of a text, as they are written."""
+    return F.array_distinct(F.split(text, f"[^{LETTER}]+"))
+
+
+def _among(words: DataFrame, terms: DataFrame) -> DataFrame:
+    """The rows of ``words`` whose ``term`` is one of ``terms``."""
+    return words.join(F.broadcast(terms) if terms.count() <= SENT_WORDS else terms, "term", "left_semi")
+
+
+def disclosing_terms(based: DataFrame, disclosure: float = DISCLOSURE) -> DataFrame:
+    """Each ``term`` (lower-cased word) that gives some entity away."""
+    entities = F.transform("_base", lambda s: F.lower(F.col("text").substr(s["start"] + 1, s["end"] - s["start"])))
+    names = F.filter(_words(F.col("text")), lambda word: word.rlike(NAME_OR_LONG))
+    held = cut_lineage(based.filter(F.size("_base") > 0).select(
+        F.monotonically_increasing_id().alias("row"), F.array_distinct(entities).alias("entities"),
+        F.array_distinct(F.transform(names, F.lower)).alias("terms")))
+    entities = held.select("row", F.explode("entities").alias("entity"))
+    often = entities.groupBy("entity").agg(F.count("*").alias("n_entity")).filter(F.col("n_entity") >= LEAST_MEETINGS)
+    entities = cut_lineage(entities.join(often, "entity"))
+    terms = held.join(entities.select("row"), "row", "left_semi").select("row", F.explode("terms").alias("term"))
+    beside = cut_lineage(terms.groupBy("term").agg(F.count("*").alias("n_beside")).filter(
+        F.col("n_beside") >= LEAST_MEETINGS))
+    words = based.select(F.explode(_words(F.lower("text"))).alias("term"))
+    counts = _among(words, beside.select("term")).groupBy("term").agg(F.count("*").alias("n_term"))
+    total = float(max(1, based.count()))
+    # No word that stands more often without any entity can share enough with one;
+    # leaving those out first keeps the number of pairs small.
+    most = F.col("n_beside") * max(1.0, total ** (1 - disclosure)) * 1.001
+    rare = cut_lineage(beside.join(counts, "term").filter(F.col("n_term") <= most).select("term", "n_term"))
+    met = terms.join(rare, "term").join(entities, "row").groupBy("entity", "term").agg(
+        F.count("*").alias("together"), F.first("n_entity").alias("n_entity"), F.first("n_term").alias("n_term"))
     shared = F.log(F.col("together") * total / (F.col("n_entity") * F.col("n_term")))
-    return met.join(counts, "term").join(entities, "entity").filter(
-        shared >= disclosure * F.log(total / F.col("n_entity"))).select("entity", "term")
+    # An entity that all documents hold tells nothing apart.
+    return cut_lineage(met.filter((F.col("together") >= LEAST_MEETINGS) & (F.col("n_entity") < total) & (
+        shared >= disclosure * F.log(total / F.col("n_entity")) - 1e-9)).select("term").distinct())
+
+
+def _term_spans() -> Column:
+    """Spans of all words in ``_terms``, without those inside an entity."""
+    pattern = F.concat(F.lit(f"(?<![{LETTER}])(?:"), F.array_join("_terms", "|"), F.lit(f")(?![{LETTER}])"))
+    found = F.regexp_extract_all("text", pattern, F.lit(0))
+    return F.filter(_located(F.col("text"), pattern, found, len(PATTERNS)), lambda term: ~F.exists(
+        "_base", lambda s: (s["start"] < term["end"]) & (term["start"] < s["end"])))
 
 
 def find_private_data(docs: DataFrame, disclosure: float = DISCLOSURE) -> DataFrame:
@@ -146,13 +151,13 @@ def find_private_data(docs: DataFrame, disclosure: float = DISCLOSURE) -> DataFr
     """
     docs = docs.drop("spans").withColumn("text_hash", F.hash("text"))
     based = _with_base_spans(docs)
-    neighbours = cut_lineage(_neighbours(based))
-    pairs = disclosing_terms(docs, neighbours, disclosure)
-    terms = neighbours.join(pairs, ["entity", "term"]).groupBy(
-        F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash")).agg(F.collect_set(F.struct(
-            "start", F.lit(len(PATTERNS)).alias("kind"), "end")).alias("_terms"))
+    words = docs.select(F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash"),
+                        F.explode(_words(F.col("text"))).alias("word")).withColumn("term", F.lower("word"))
+    terms = _among(words, disclosing_terms(based, disclosure)).groupBy("_doc", "_hash").agg(
+        F.collect_set("word").alias("_terms"))
     joined = based.join(terms, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("text_hash") == F.col("_hash")), "left")
-    spans = F.array_sort(F.concat("_base", F.coalesce("_terms", F.array().cast(f"array<{SPAN}>"))))
+    found = F.when(F.col("_terms").isNotNull(), _term_spans()).otherwise(F.array().cast(f"array<{SPAN}>"))
+    spans = F.array_sort(F.concat("_base", found))
     return joined.withColumn("spans", spans).drop("_base", "_terms", "_doc", "_hash", "text_hash")
 
 

@@ -169,6 +169,16 @@ def test_words_that_disclose_an_entity_are_found(spark):
     assert "Zebulon" not in texts[0] and "write to" in texts[0] and texts[10] == rows[4][1]
 
 
+def test_disclosing_words_are_removed_wherever_they_stand(spark):
+    """Made-up people and addresses that belong to nobody."""
+    far = "words that keep the name and the address apart " * 5
+    rows = [(i, f"Kim {far} k@example.org {far} Zebulon") for i in range(4)]
+    rows += [(4, "KIM and zebulon, Kimberly")] + [(i, far) for i in range(10, 400)]
+    cleaned = private_data.without_private_data(spark.createDataFrame(rows, "doc_id long, text string"))
+    texts = {r.doc_id: r.text for r in cleaned.collect()}
+    assert texts[0] == f" {far} <email> {far} " and texts[4] == " and , Kimberly" and texts[10] == far
+
+
 def test_word_likelihoods(spark, stored, docs):
     found = {r.doc_id: r for r in language_model.document_likelihoods(spark, stored("documents", docs, SCHEMA)).collect()}
     lower = lambda t: re.sub("[A-Z]", lambda m: m[0].lower(), t or "")
