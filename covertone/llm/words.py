@@ -101,6 +101,17 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
+def text_hashes(column: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each text of a column."""
+    data, rows = text_bytes(column)
+    sizes = np.diff(rows)
+    steps = np.full(int(sizes.max(initial=0)) + 1, _STEP)
+    steps[0] = 1
+    values = _BYTE_VALUES[data] * np.multiply.accumulate(steps)[np.arange(len(data)) - np.repeat(rows[:-1], sizes)]
+    sums = np.add.reduceat(np.append(values, np.uint64(0)), rows[:-1]) if len(sizes) else np.zeros(0, np.uint64)
+    return mixed(np.where(sizes > 0, sums, np.uint64(0)) + sizes.astype(np.uint64))
+
+
 def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     """Hash of the ``size`` words from each word on; short of the end, of what there is.
 
