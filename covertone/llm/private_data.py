@@ -7,11 +7,15 @@ information it shares with the entity (pointwise mutual information), as a part
 all the information in the entity. Words above a threshold are removed wherever
 they stand, in all documents.
 
-Everything runs as built-in Spark functions.
+Everything runs as built-in Spark functions, in time that grows with the length of
+a text: running sums are taken in parts, and a long text is cut into chunks from
+which spans are read.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +39,9 @@ DISCLOSURE = 0.95
 SENT_WORDS = 500_000
 
 SPAN = "struct<start:int,kind:int,end:int>"
+# Elements summed up one by one, and characters of a chunk of text.
+PART = 32
+CHUNK = 4_096
 LETTER = r"\p{L}\p{M}"
 # Words of one to three letters can be names unless they begin with a small letter.
 NAME_OR_LONG = r"^(?:\P{Ll}|.{4})"
@@ -61,17 +68,54 @@ def _valid(kind: str, found: Column) -> Column:
     return F.lit(True)
 
 
-def _located(text: Column, pattern: str, found: Column, kind: int) -> Column:
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _larger(a: Column, b: Column) -> Column:
+    return F.greatest(a, b)
+
+
+def _before(values: Column, merge: Callable[[Column, Column], Column], depth: int = 3) -> Column:
+    """For each element of an array, all elements before it merged into one, beginning with 0."""
+    def one_by_one(part: Column, start: Column) -> Column:
+        return F.transform(part, lambda _, i: F.aggregate(F.slice(part, F.lit(1), i), start, merge))
+
+    def in_parts(values: Column) -> Column:
+        parts = F.transform(F.sequence(F.lit(0), F.floor((F.size(values) - 1) / PART).cast("int")),
+                            lambda p: F.slice(values, p * PART + 1, F.lit(PART)))
+        long = _let(parts, lambda parts: F.flatten(F.zip_with(parts, _before(
+            F.transform(parts, lambda part: F.aggregate(part, F.lit(0), merge)), merge, depth - 1), one_by_one)))
+        return F.when(F.size(values) <= PART, one_by_one(values, F.lit(0))).otherwise(long)
+
+    return _let(values, in_parts if depth else lambda values: one_by_one(values, F.lit(0)))
+
+
+def _chunks(text: Column) -> Column:
+    return F.when(F.length(text) > CHUNK, F.regexp_extract_all(text, F.lit(f"(?s).{{1,{CHUNK}}}"), F.lit(0))) \
+        .otherwise(F.array(text))
+
+
+def _cut(chunks: Column, start: Column, end: Column) -> Column:
+    """The characters from ``start`` to ``end`` of a text in chunks."""
+    first = F.floor(start / CHUNK).cast("int")
+    count = F.floor(F.greatest(end - 1, start) / CHUNK).cast("int") - first + 1
+    near = F.array_join(F.slice(chunks, first + 1, count), "")
+    return near.substr(start - first * CHUNK + 1, end - start)
+
+
+def _located(text: Column, pattern: str | Column, found: Column, kind: int) -> Column:
     """Spans of all matches ``found`` of a pattern, from the lengths of what lies between them."""
-    steps = F.zip_with(F.split(text, pattern, -1), found, lambda gap, match: F.struct(
-        F.length(gap).alias("gap"), F.coalesce(F.length(match), F.lit(0)).alias("size")))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
-    return F.aggregate(steps, start, lambda done, step: F.struct(
-        (done["at"] + step["gap"] + step["size"]).alias("at"),
-        F.concat(done["spans"], F.array(F.struct(
-            (done["at"] + step["gap"]).alias("start"), F.lit(kind).alias("kind"),
-            (done["at"] + step["gap"] + step["size"]).alias("end")))).alias("spans")),
-        lambda done: F.slice(done["spans"], 1, F.size(found)))
+    gaps = F.transform(F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found)), F.length)
+    sizes = F.transform(found, F.length)
+
+    def spans(steps: Column) -> Column:
+        passed = _before(F.transform(steps, lambda s: s["gap"] + s["size"]), lambda a, b: a + b)
+        return F.zip_with(steps, passed, lambda s, at: F.struct(
+            (at + s["gap"]).alias("start"), F.lit(kind).alias("kind"), (at + s["gap"] + s["size"]).alias("end")))
+
+    return _let(F.zip_with(gaps, sizes, lambda gap, size: F.struct(gap.alias("gap"), size.alias("size"))), spans)
 
 
 def _with_base_spans(docs: DataFrame) -> DataFrame:
@@ -106,7 +150,8 @@ def _among(words: DataFrame, terms: DataFrame) -> DataFrame:
 
 def disclosing_terms(based: DataFrame, disclosure: float = DISCLOSURE) -> DataFrame:
     """Each ``term`` (lower-cased word) that gives some entity away."""
-    entities = F.transform("_base", lambda s: F.lower(F.col("text").substr(s["start"] + 1, s["end"] - s["start"])))
+    entities = _let(_chunks(F.col("text")), lambda chunks: F.transform(
+        "_base", lambda s: F.lower(_cut(chunks, s["start"], s["end"]))))
     names = F.filter(_words(F.col("text")), lambda word: word.rlike(NAME_OR_LONG))
     held = cut_lineage(based.filter(F.size("_base") > 0).select(
         F.monotonically_increasing_id().alias("row"), F.array_distinct(entities).alias("entities"),
@@ -136,8 +181,21 @@ def _term_spans() -> Column:
     """Spans of all words in ``_terms``, without those inside an entity."""
     pattern = F.concat(F.lit(f"(?<![{LETTER}])(?:"), F.array_join("_terms", "|"), F.lit(f")(?![{LETTER}])"))
     found = F.regexp_extract_all("text", pattern, F.lit(0))
-    return F.filter(_located(F.col("text"), pattern, found, len(PATTERNS)), lambda term: ~F.exists(
-        "_base", lambda s: (s["start"] < term["end"]) & (term["start"] < s["end"])))
+    return _let(_located(F.col("text"), pattern, found, len(PATTERNS)), lambda terms: F.when(
+        F.size("_base") > 0, _outside(F.array_sort(F.concat("_base", terms)))).otherwise(terms))
+
+
+def _outside(spans: Column) -> Column:
+    """Of sorted spans, the terms that overlap no entity."""
+    far = F.lit(2**31 - 1)
+    is_term = lambda s: s["kind"] == len(PATTERNS)
+    reached = _before(F.transform(spans, lambda s: F.when(is_term(s), 0).otherwise(s["end"])), _larger)
+    # The nearest start of an entity further on, as a distance from the end of all texts.
+    back = F.transform(F.reverse(spans), lambda s: F.when(is_term(s), 0).otherwise(far - s["start"]))
+    ahead = F.reverse(_before(back, _larger))
+    free = F.zip_with(F.zip_with(spans, reached, lambda s, at: F.when(is_term(s) & (at <= s["start"]), s)), ahead,
+                      lambda s, at: F.when(far - at >= s["end"], s))
+    return F.filter(free, lambda s: s.isNotNull())
 
 
 def find_private_data(docs: DataFrame, disclosure: float = DISCLOSURE) -> DataFrame:
@@ -164,13 +222,16 @@ def find_private_data(docs: DataFrame, disclosure: float = DISCLOSURE) -> DataFr
 def without_private_data(docs: DataFrame, disclosure: float = DISCLOSURE) -> DataFrame:
     """Replace personal data in ``text`` by its kind, such as ``<email>``, and remove disclosing words."""
     names = F.array(*[F.lit(f"<{kind}>") for kind in PATTERNS], F.lit(""))
-    start = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
+
     # Where spans overlap, the first gives the name and all are removed.
-    cleaned = F.aggregate("spans", start, lambda done, span: F.when(span["start"] >= done["at"], F.struct(
-        F.concat(done["text"], F.col("text").substr(done["at"] + 1, span["start"] - done["at"]),
-                 names[span["kind"]]).alias("text"), span["end"].alias("at"))).otherwise(
-        F.struct(done["text"].alias("text"), F.greatest(done["at"], span["end"]).alias("at"))),
-        lambda done: F.concat(done["text"], F.col("text").substr(done["at"] + 1, F.length("text"))))
+    def clean(chunks: Column) -> Column:
+        reached = _before(F.transform("spans", lambda s: s["end"]), _larger)
+        pieces = F.zip_with("spans", reached, lambda s, at: F.when(
+            s["start"] >= at, F.concat(_cut(chunks, at, s["start"]), names[s["kind"]])).otherwise(""))
+        last = F.array_max(F.transform("spans", lambda s: s["end"]))
+        return F.concat(F.array_join(pieces, ""), _cut(chunks, last, F.length("text")))
+
+    cleaned = _let(_chunks(F.col("text")), clean)
     found = find_private_data(docs, disclosure)
     return found.withColumn("text", F.when(F.size("spans") > 0, cleaned).otherwise(F.col("text"))).drop("spans")
 
