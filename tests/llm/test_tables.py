@@ -70,3 +70,19 @@ def test_documents_without_any_language_label_stay(spark):
     rows = [(1, "some words", None), (2, "12 !", None), (3, None, None), (4, "слово", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {1, 4}
+
+
+def test_other_columns_pass_every_stage_unchanged(spark, stored):
+    names = ["score", "n_words", "items", "text_hash", "_terms", "_text", "spans", "class_id", "a.b", "others"]
+    pick = random.Random(9)
+    text = lambda: " ".join("".join(pick.choices("abcdefgh", k=6)) for _ in range(30))
+    rows = [(i, text() + " me@example.org", "aa", "s", 0, *range(i, i + len(names))) for i in range(12)]
+    folder = stored("benchmark", [(1, text())], "item_id long, text string")
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, "
+                                 + ", ".join(f"`{n}` long" for n in names))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        found = stage(spark, docs, folder)
+        assert found.columns == docs.columns
+        kept = found.collect()
+        assert len(kept) == len(rows) and all(tuple(r)[5:] == rows[r.doc_id][5:] for r in kept)
+        docs = spark.createDataFrame(kept, docs.schema)
