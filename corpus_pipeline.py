@@ -8,6 +8,9 @@ an empty table passes through; columns beyond ``documents``' own stay.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +27,27 @@ from covertone.sources.tables import read_table
 LEAST_LANGUAGE_SCORE = 0.5
 
 
+COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def _others_apart(stage: Stage) -> Stage:
+    """Let all further columns of the documents pass a stage in one struct, so that no name clashes with its own."""
+    @wraps(stage)
+    def run(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+        others = [c for c in docs.columns if c not in COLUMNS]
+        if not others:
+            return stage(spark, docs, data_dir)
+        own = [c for c in docs.columns if c in COLUMNS]
+        packed = docs.select(*own, F.struct(*[F.col(f"`{c}`") for c in others]).alias("others"))
+        found = stage(spark, packed, data_dir)
+        return found.select(*[F.col(c) if c in own else F.col("others").getField(c).alias(c) for c in docs.columns])
+
+    return run
+
+
+@_others_apart
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Reject documents without letters or without a clear language.
 
@@ -38,6 +62,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return kept.select(*docs.columns)
 
 
+@_others_apart
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the least id of each group of near duplicates, and one of repeated rows."""
     classes = near_duplicates(docs)
@@ -46,12 +71,14 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return rows.withColumn("_text", F.xxhash64("text")).dropDuplicates(["doc_id", "_text"]).drop("_text")
 
 
+@_others_apart
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
     found = find_contamination(docs, read_table(spark, data_dir, "benchmark"))
     return found.filter("n_hit = 0").select(*docs.columns)
 
 
+@_others_apart
 def remove_private_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace personal data in the texts by its kind, and remove words that disclose it."""
     return without_private_data(docs).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
