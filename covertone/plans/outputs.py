@@ -25,6 +25,11 @@ def write_by_outlet(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def report_tables(c: Corpus, k: int = 200) -> dict[str, DataFrame]:
     """The report, its two chart series and the name-cloud term weights."""
     report = c.report(k)
@@ -38,10 +43,14 @@ def report_tables(c: Corpus, k: int = 200) -> dict[str, DataFrame]:
 
 
 def report_outputs_write(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the four report tables partitioned by outlet; return stored row counts per partition."""
+    """Write the four report tables partitioned by outlet; return stored row counts per partition.
+
+    Texts are analysed once: all tables start from the stored enriched posts.
+    """
     root = out_dir or work_dir(spark, "report_outputs")
+    stored = _stored(Corpus(spark, data_dir).enriched(), os.path.join(root, "enriched_posts"))
     counts = None
-    for name, df in report_tables(Corpus(spark, data_dir)).items():
+    for name, df in report_tables(Corpus.from_enriched(spark, data_dir, stored)).items():
         stored = write_by_outlet(df, os.path.join(root, name))
         part = stored.groupBy("outlet").agg(F.count(F.lit(1)).alias("rows")) \
             .select(F.lit(name).alias("table_name"), "outlet", "rows")
@@ -89,19 +98,13 @@ def outlet_report_run(spark: SparkSession, data_dir: str, out_dir: str | None =
     kept_path, _ = ingest_jobs.write_ingest(kept, rejected, os.path.join(root, "ingest"))
     posts = _ingested_posts(ingest_jobs.read_ingested(spark, kept_path))
 
-    c = Corpus(spark, data_dir, posts=posts)
-    enriched = c.enriched("posted_at")
-    enriched_path = os.path.join(root, "enriched_posts")
-    enriched.write.mode("overwrite").parquet(enriched_path)
-    mentions_path = os.path.join(root, "person_mentions")
-    c.mentions.write.mode("overwrite").parquet(mentions_path)
-
-    # Downstream outputs read the stored mentions and scores, not the lineage.
-    stored_mentions = spark.read.schema(c.mentions.schema).parquet(mentions_path)
-    stored_scores = spark.read.schema(enriched.schema).parquet(enriched_path).select("post_id", "polarity")
+    # Texts are analysed once; everything else starts from the stored posts.
+    enriched = _stored(Corpus(spark, data_dir, posts=posts).enriched("posted_at"), os.path.join(root, "enriched_posts"))
+    stored = Corpus.from_enriched(spark, data_dir, enriched)
+    mentions = _stored(stored.mentions, os.path.join(root, "person_mentions"))
     if merge_aliases:
-        stored_mentions = coverage.with_canonical_names(stored_mentions, t.name_aliases)
-    stored = Corpus(spark, data_dir, posts=posts, mentions=stored_mentions, sentiment=stored_scores)
+        mentions = coverage.with_canonical_names(mentions, t.name_aliases)
+    stored = Corpus(spark, data_dir, posts=enriched, mentions=mentions, sentiment=stored.sentiment)
     tables = report_tables(stored, k)
     report = None
     for name, df in tables.items():

@@ -1,18 +1,20 @@
 """Raw post export files, stored one row per physical line.
 
 Each record is 20 comma-separated export fields; quoted fields may hold commas,
-doubled quotes and line feeds, so one record can span several lines. Records
-are recovered without reading any file in one task:
-
-1. A line starts a record when the number of quote characters on all earlier
-   lines of its file is even. That count is a prefix sum over ``line_no``,
-   computed in bounded chunks: per-chunk totals are scanned first (few rows),
-   then each chunk scans its own lines in a window partitioned by
-   ``(file_name, chunk)``, so no window partition exceeds one chunk.
+doubled quotes and line feeds, so one record can span several lines. A quote
+opens a quoted field only where the field begins; inside an unquoted field, as in
+``5" nail``, it is text. Records are recovered without reading any file in one task:
+
+1. A line begins either outside or inside a quoted field. Two patterns tell, for
+   both cases, which of the two the next line begins in, so a line is a map from
+   state to state. Composing these maps line by line gives the state before every
+   line: the maps of chunks are composed first (one row each), then each chunk
+   composes its own lines in a window partitioned by ``(file_name, chunk)``, so no
+   window partition exceeds one chunk.
 2. Lines that open and close a record on their own (most of them) are records
    as they are; only the lines of multi-line records are grouped by their first
    line and joined with line feeds.
-3. Fields are cut by one regular expression that honours quotes, unquoted, and
+3. Fields are cut by one regular expression with the same rules, unquoted, and
    validated; invalid records go to the quarantine with a reason.
 """
 
@@ -24,15 +26,21 @@ from pyspark.sql import functions as F
 from covertone.session import cut_lineage
 from covertone.sources.tables import broadcast_if_small
 
-# Lines per chunk of the quote-parity prefix scan.
+# Lines per chunk of the scan for record boundaries.
 CHUNK_LINES = 1 << 16
 
-# One CSV field after the comma before it. A quote anywhere in a field opens or
-# closes a quoted part, in which commas and line feeds are text; record
-# boundaries are found by the same rule. A comma is put before the record, so
-# that an empty first field is found like any other. Possessive quantifiers keep
-# the matcher iterative on very long fields.
-FIELD_PATTERN = r',((?:[^",]++|"[^"]*+(?:"|\z))*+)'
+# The inside of a quoted field, and a whole field, whose quotes after the closing
+# one are text. Possessive quantifiers keep the matcher iterative on long fields.
+_INSIDE = r'(?:[^"]++|"")*+'
+_FIELD = rf'(?:"{_INSIDE}"[^,]*+|(?!")[^,]*+)'
+# A line that ends inside a quoted field, if it begins outside one and if inside.
+_LEFT_OPEN = rf'^(?:{_FIELD},)*+"{_INSIDE}$'
+_STILL_OPEN = rf'^{_INSIDE}(?:$|"[^,]*+,(?:{_FIELD},)*+"{_INSIDE}$)'
+
+# One field after the comma before it; at the end of a file, a quoted field may
+# be left open. A comma is put before the record, so that an empty first field is
+# found like any other.
+FIELD_PATTERN = rf',("{_INSIDE}(?:"[^,]*+|\z)|(?!")[^,]*+)'
 
 EXPORT_WIDTH = 20
 
@@ -71,35 +79,60 @@ def export_timestamp(s: Column) -> Column:
 
 
 def unquote(f: Column) -> Column:
-    """A quoted field without its quotes and with doubled quotes undone."""
-    quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
-    inner = F.substring(f, F.lit(2), F.length(f) - 2)
-    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(f)
+    """A quoted field without its quotes and with doubled quotes undone; text behind the closing quote stays."""
+    inner = F.regexp_extract(f, rf'^"({_INSIDE})', 1)
+    rest = F.substring(f, F.length(inner) + 3, F.length(f))
+    return F.when(f.startswith('"'), F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest)).otherwise(f)
+
+
+def _compose(rows: DataFrame, keys: list[str], order: str, from_outside: str, from_inside: str,
+             entry: tuple[bool, ...]) -> DataFrame:
+    """For each state in ``entry`` that the first row may begin in, add ``before<i>`` and ``after<i>`` of every row.
+
+    A row's map sends both states to one, keeps them or swaps them. So the state
+    after a row is what the last map of the first sort gave, swapped as often as
+    swaps came since.
+    """
+    window = Window.partitionBy(*keys).orderBy(order)
+    so_far = window.rowsBetween(Window.unboundedPreceding, 0)
+    outside, inside = F.col(from_outside), F.col(from_inside)
+    rows = rows.withColumn("_swaps", F.sum((outside & ~inside).cast("int")).over(so_far))
+    rows = rows.withColumn("_set", F.last(F.when(outside == inside, F.struct(
+        outside.alias("state"), F.col("_swaps").alias("swaps"))), ignorenulls=True).over(so_far))
+    for i, state in enumerate(entry):
+        begun, since = F.coalesce("_set.state", F.lit(state)), F.col("_swaps") - F.coalesce("_set.swaps", F.lit(0))
+        rows = rows.withColumn(f"after{i}", begun != (since % 2 == 1))
+        rows = rows.withColumn(f"before{i}", F.lag(f"after{i}", 1, state).over(window))
+    return rows.drop("_swaps", "_set")
 
 
 def _prefix_scan(lines: DataFrame) -> DataFrame:
     """Add ``starts`` (line begins a record), ``ends`` and ``first_line`` (its record's first line).
 
-    Within a chunk both are worked out for an even and an odd number of quotes
-    before it. One row per chunk then tells which of the two holds.
+    Within a chunk all are worked out for a chunk that begins outside and one that
+    begins inside a quoted field. One row per chunk then tells which of the two holds.
     """
-    within = Window.partitionBy("file_name", "_chunk").orderBy("line_no")
-    so_far = within.rowsBetween(Window.unboundedPreceding, 0)
-    local = lines.withColumn("_chunk", F.floor(F.col("line_no") / CHUNK_LINES)) \
-        .withColumn("_q1", F.sum("_q").over(so_far)).withColumn("_q0", F.col("_q1") - F.col("_q"))
-    start = [F.when(F.col("_q0") % 2 == parity, F.col("line_no")) for parity in (0, 1)]
-    local = local.withColumns({f"_last{p}": F.max(start[p]).over(so_far) for p in (0, 1)})
+    local = lines.withColumns({
+        "_chunk": F.floor(F.col("line_no") / CHUNK_LINES),
+        "_open0": F.col("line").rlike(_LEFT_OPEN), "_open1": F.col("line").rlike(_STILL_OPEN)})
+    local = _compose(local, ["file_name", "_chunk"], "line_no", "_open0", "_open1", (False, True))
+    so_far = Window.partitionBy("file_name", "_chunk").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    local = local.withColumns({
+        f"_last{i}": F.max(F.when(~F.col(f"before{i}"), F.col("line_no"))).over(so_far) for i in (0, 1)})
     chunks = local.groupBy("file_name", "_chunk").agg(
-        F.sum("_q").alias("_cq"), F.max("_last0").alias("_c0"), F.max("_last1").alias("_c1"))
-    before = Window.partitionBy("file_name").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    chunks = chunks.withColumn("_odd", F.coalesce(F.sum("_cq").over(before), F.lit(0)) % 2)
-    chunks = chunks.select("file_name", "_chunk", "_odd", F.max(
-        F.when(F.col("_odd") == 0, F.col("_c0")).otherwise(F.col("_c1"))).over(before).alias("_carry"))
+        *[F.max_by(f"after{i}", "line_no").alias(f"_end{i}") for i in (0, 1)],
+        *[F.max(f"_last{i}").alias(f"_c{i}") for i in (0, 1)])
+    chunks = _compose(chunks, ["file_name"], "_chunk", "_end0", "_end1", (False,))
+    earlier = Window.partitionBy("file_name").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = chunks.select("file_name", "_chunk", F.col("before0").alias("_inside"), F.max(
+        F.when(F.col("before0"), F.col("_c1")).otherwise(F.col("_c0"))).over(earlier).alias("_carry"))
     joined = local.join(chunks, ["file_name", "_chunk"])
-    last = F.when(F.col("_odd") == 0, F.col("_last0")).otherwise(F.col("_last1"))
+
+    def known(name: str) -> Column:
+        return F.when(F.col("_inside"), F.col(f"{name}1")).otherwise(F.col(f"{name}0"))
+
     return joined.withColumns({
-        "starts": (F.col("_q0") + F.col("_odd")) % 2 == 0, "ends": (F.col("_q1") + F.col("_odd")) % 2 == 0,
-        "first_line": F.coalesce(last, "_carry")})
+        "starts": ~known("before"), "ends": ~known("after"), "first_line": F.coalesce(known("_last"), "_carry")})
 
 
 def export_records(export_lines: DataFrame) -> DataFrame:
@@ -109,9 +142,7 @@ def export_records(export_lines: DataFrame) -> DataFrame:
     are removed first.
     """
     line = F.regexp_replace("line", "\r$", "")
-    lines = export_lines.select("file_name", "line_no", line.alias("line")).withColumn(
-        "_q", F.length("line") - F.length(F.replace(F.col("line"), F.lit('"'), F.lit(""))))
-    scanned = _prefix_scan(lines)
+    scanned = _prefix_scan(export_lines.select("file_name", "line_no", line.alias("line")))
     single = scanned.where(F.col("starts") & F.col("ends"))
     multi = scanned.where(~(F.col("starts") & F.col("ends")))
     joined = multi.groupBy("file_name", "first_line").agg(
