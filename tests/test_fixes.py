@@ -34,9 +34,10 @@ def test_records_with_empty_first_field_and_inner_quotes(spark):
     lines = ["," * 19, "," * 20, "1,a \"b,c\" d" + "," * 18, "2,\"x\"\"y,z\"" + "," * 18]
     table = spark.createDataFrame([("f", i + 1, t) for i, t in enumerate(lines)], "file_name string, line_no long, line string")
     found = {r["line_no"]: r for r in export_files.parsed_records(table).collect()}
-    assert [found[i]["n_fields"] for i in (1, 2, 3, 4)] == [20, 21, 20, 20]
-    assert [found[i]["reason"] for i in (1, 2, 3, 4)] == [None, "width", None, None]
-    assert found[3]["fields"][1] == 'a "b,c" d'
+    # As in the csv module, a quote inside an unquoted field is text and protects no comma.
+    assert [found[i]["n_fields"] for i in (1, 2, 3, 4)] == [20, 21, 21, 20]
+    assert [found[i]["reason"] for i in (1, 2, 3, 4)] == [None, "width", "width", None]
+    assert found[3]["fields"][1:3] == ['a "b', 'c" d']
 
 
 def test_replaced_gazetteer_is_measured_again(spark, tmp_path):
