@@ -8,9 +8,9 @@ Matching is a Spark join, not a per-row library call:
 2. Candidate spans of 1..n tokens (n = longest dictionary entry) are built in
    the row with higher-order functions and pre-filtered by cheap facts about
    the dictionary (first-character class, length range) before ``inline``.
-3. Candidates join the dictionary: a broadcast hash join when its row count is
-   checked to be small, otherwise a shuffle join. Non-matches are discarded
-   here, before any shuffle.
+3. Candidates join the dictionary: a broadcast hash join when its size is
+   checked to be small, otherwise a shuffle join of those that a bit set of the
+   dictionary lets through. Non-matches are discarded here, before any shuffle.
 4. Overlaps are resolved per text: matches sorted by start (longest first) and
    folded left to right with ``aggregate``. Texts keyed by ``post_id`` arrive
    hash-partitioned on it, so this grouping does not shuffle again.
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from covertone.functions.text import (
     drop_possessive, indices, normalize_name, token_gaps, tokens,
 )
-from covertone.sources.tables import broadcast_if_small
+from covertone.sources.tables import join_names
 
 
 @dataclass(frozen=True)
@@ -101,8 +101,7 @@ def resolve_matches(texts: DataFrame, gazetteer: DataFrame, text_col: str = "tex
         shape = DictionaryShape(0, 1, 0, 0, False)
     cands = prepared.select(*carried, F.inline(_candidates(text_col, shape)))
 
-    names = broadcast_if_small(gazetteer.select(F.col("surface").alias("key"), "label"), bounded_by=gazetteer)
-    matches = cands.join(names, "key")
+    matches = join_names(cands, gazetteer.select(F.col("surface").alias("key"), "label"), "key", bounded_by=gazetteer)
 
     ordered = F.array_sort(F.collect_list(F.struct(
         F.col("start"), (-F.col("len")).alias("neg_len"), F.col("span"), F.col("label"))))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Names of the tables a data folder holds.
@@ -66,3 +66,33 @@ def broadcast_if_small(df: DataFrame, limit_bytes: int = BROADCAST_BYTES,
     """
     known = estimated_bytes(bounded_by if bounded_by is not None else df)
     return F.broadcast(df) if known <= limit_bytes else df
+
+
+# Rows of the bit set that stands for a large dictionary, 64 bits each.
+BIT_ROWS = 1 << 20
+
+
+def _bit(key: Column) -> tuple[Column, Column]:
+    hashed = F.xxhash64(key)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(F.lit(63)).cast("int"))
+    return F.pmod(F.shiftright(hashed, 6), F.lit(BIT_ROWS)).cast("int"), bit
+
+
+def join_names(rows: DataFrame, names: DataFrame, key: str, limit_bytes: int = BROADCAST_BYTES,
+               bounded_by: DataFrame | None = None) -> DataFrame:
+    """Inner join of many ``rows``, few of which match, with a dictionary on ``key``.
+
+    A dictionary too large for a broadcast is first sent as a bit set of its hashed
+    keys, whose size is fixed, so that hardly any row without a match is shuffled.
+    """
+    known = estimated_bytes(bounded_by if bounded_by is not None else names)
+    if known <= limit_bytes:
+        return rows.join(F.broadcast(names), key)
+    return possible_rows(rows, names, key).join(names, key)
+
+
+def possible_rows(rows: DataFrame, names: DataFrame, key: str) -> DataFrame:
+    """Rows whose ``key`` may be among the names; a few others remain."""
+    at, bit = _bit(F.col(key))
+    bits = names.groupBy(at.alias("_at")).agg(F.bit_or(bit).alias("_bits"))
+    return rows.join(F.broadcast(bits), (at == F.col("_at")) & (F.col("_bits").bitwiseAND(bit) != 0), "left_semi")
