@@ -96,15 +96,25 @@ def enriched_posts_refresh(spark: SparkSession, data_dir: str, out_dir: str | No
     return current
 
 
-def new_post_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def _saved_model(spark: SparkSession, data_dir: str, folder: str) -> PipelineModel:
+    """The model that ``engagement_model_run`` left in ``folder``; only where no run has ended there, one is made."""
+    try:
+        spark.read.parquet(os.path.join(folder, "test_predictions"))  # written after the model
+    except AnalysisException:
+        model.engagement_model_run(spark, data_dir, folder)
+    return PipelineModel.load(os.path.join(folder, "model"))
+
+
+def new_post_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                     model_dir: str | None = None) -> DataFrame:
     """Predicted comment counts of newly exported posts, by the model saved from the archive.
 
-    Covers every exported post of a listed outlet that the archive lacks; a missing
+    ``model_dir`` is the output folder of an ``engagement_model_run`` (by default
+    ``engagement`` in ``out_dir``); its model is loaded, not fitted again. Covers every exported post of a listed outlet that the archive lacks; a missing
     message or description counts as empty.
     """
     root, t = out_dir or work_dir(spark, "new_post_scoring"), Tables(spark, data_dir)
-    model.engagement_model_run(spark, data_dir, os.path.join(root, "engagement"))
-    saved = PipelineModel.load(os.path.join(root, "engagement", "model"))
+    saved = _saved_model(spark, data_dir, model_dir or os.path.join(root, "engagement"))
 
     merged = ingest.merge_archive(spark, ex.archive_candidates(t.page_posts), t.export_lines, t.outlets,
                                   os.path.join(root, "archive"))

@@ -48,8 +48,11 @@ def test_stopped_refresh_leaves_the_stored_table(spark, sf001, tmp_path):
     assert store.replace(posts.where("false")).count() == 0
 
 
-def test_scores_of_new_posts(spark, sf001, tmp_path):
+def test_scores_of_new_posts(spark, sf001, tmp_path, monkeypatch):
     rows = refresh.new_post_scoring(spark, sf001, str(tmp_path)).collect()
+    monkeypatch.delattr(model, "engagement_model_run")
+    again = refresh.new_post_scoring(spark, sf001, str(tmp_path / "again"), str(tmp_path / "engagement"))
+    assert sorted(again.collect()) == sorted(rows)
     known = {r.post_id for r in Tables(spark, sf001).page_posts.select("post_id").collect()}
     labels = [r.label for r in model.feature_rows(Corpus(spark, sf001)).collect()]
     assert rows and len({r.post_id for r in rows}) == len(rows) and not known & {r.post_id for r in rows}
