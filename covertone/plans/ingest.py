@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from covertone.session import work_dir
 from covertone.sources import export_files as ex
+from covertone.sources.raw_files import read_export_csv
 from covertone.sources.tables import Tables
 
 # Export text that incremental ingest takes at a time.
@@ -166,3 +167,13 @@ def ingest_export_files(spark: SparkSession, paths: str | list[str], data_dir: s
     kept, rejected = ex.kept_and_rejected(lines, t.outlets)
     kept_path, _ = write_ingest(kept, rejected, out_dir or work_dir(spark, "export_files_ingest"))
     return read_ingested(spark, kept_path)
+
+
+def csv_reader_posts(spark: SparkSession, data_dir: str, csv_dir: str) -> DataFrame:
+    """Typed export records of a folder of CSV files, parsed by Spark's own CSV reader.
+
+    A short way into files of moderate size and clean quotes: each file is read by one
+    task and records have no line numbers. ``export_ingest`` has neither limit.
+    """
+    parsed = ex.records_from_csv(read_export_csv(spark, csv_dir))
+    return ex.tagged_records(parsed, Tables(spark, data_dir).outlets).drop("line_no")

@@ -190,6 +190,21 @@ def typed_records(parsed: DataFrame) -> DataFrame:
     )
 
 
+def records_from_csv(rows: DataFrame) -> DataFrame:
+    """Rows of Spark's CSV reader (``file_name``, ``f1`` and so on, ``_corrupt``) in the form of :func:`parsed_records`.
+
+    The reader numbers no lines, so ``line_no`` is null.
+    """
+    # The reader gives null for an empty field without quotes.
+    values = F.array(*[F.coalesce(f"f{i}", F.lit("")) for i in range(1, EXPORT_WIDTH + 1)])
+    # Typed columns take quotes off again; this keeps those within a value.
+    fields = F.transform(values, lambda f: F.concat(F.lit('"'), F.replace(f, F.lit('"'), F.lit('""')), F.lit('"')))
+    reason = F.when(F.col("_corrupt").isNotNull(), "width").when(F.array_contains(values, "NULL"), "null")
+    kind = F.when(F.translate("f1", '\ufeff"', "") == "id", "header").otherwise("record")
+    return rows.select("file_name", F.lit(None).cast("long").alias("line_no"), fields.alias("fields"),
+                       kind.alias("kind"), reason.alias("reason"))
+
+
 def manifest_by_file(outlets: DataFrame) -> DataFrame:
     return broadcast_if_small(outlets.select(
         F.col("export_file").alias("_base"), "outlet", F.col("page_id").alias("manifest_page_id")),
@@ -198,7 +213,11 @@ def manifest_by_file(outlets: DataFrame) -> DataFrame:
 
 def export_ingest(export_lines: DataFrame, outlets: DataFrame) -> DataFrame:
     """Kept, typed export records tagged with the outlet of their file (null if unlisted)."""
-    typed = typed_records(parsed_records(export_lines)).withColumn("_base", base_name(F.col("file_name")))
+    return tagged_records(parsed_records(export_lines), outlets)
+
+
+def tagged_records(parsed: DataFrame, outlets: DataFrame) -> DataFrame:
+    typed = typed_records(parsed).withColumn("_base", base_name(F.col("file_name")))
     tagged = typed.join(manifest_by_file(outlets), "_base", "left")
     return tagged.select(*INGEST_COLUMNS)
 

@@ -54,7 +54,7 @@ def read_export_csv(spark: SparkSession, paths: str | list[str], width: int = 20
     """
     schema = ", ".join([f"f{i} string" for i in range(1, width + 1)] + ["_corrupt string"])
     df = (spark.read.schema(schema)
-          .option("multiLine", True).option("quote", '"').option("escape", '"')
+          .option("recursiveFileLookup", True).option("multiLine", True).option("quote", '"').option("escape", '"')
           .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_corrupt")
           .option("nullValue", "\u0000").option("emptyValue", "")
           .csv(paths))

@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+from covertone.plans import ingest
 from covertone.sources import export_files as ex
 from covertone.sources.raw_files import read_export_lines
 
@@ -74,3 +75,7 @@ def test_csv_reader_path_agrees_on_clean_records(spark, sf001):
     # The CSV reader cannot tell a quoted "NULL" from a bare one, so it keeps a
     # few more records; every record the line-based ingest keeps is among them.
     assert not (set(want) - set(got))
+    read = ingest.csv_reader_posts(spark, sf001, root)
+    ingested = ex.export_ingest(stored, outlets).select(read.columns[1:])
+    assert read.count() > 0 and read.drop("file_name").exceptAll(ingested).count() == 0
+    assert ingested.exceptAll(read.drop("file_name")).count() == 0
