@@ -5,6 +5,8 @@
    survives them. Edits before and after a part also limit how far it can have
    moved. Candidates therefore meet names on equal parts in a hash join, and no
    pair without one is compared.
+   Candidates without an equal part are dropped where they are found
+   (:mod:`covertone.operators.word_runs`), before they become rows.
 3. Pairs that meet are compared by their exact distance.
 """
 
@@ -17,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
-from covertone.functions.text import drop_possessive, indices
+from covertone.functions.text import drop_possessive
+from covertone.operators import word_runs as runs
 from covertone.sources.tables import broadcast_if_small, join_names
 
 # A piece of text from its first letter to its last letter or combining mark, with all that precedes it.
@@ -46,24 +49,6 @@ def _plain(texts: Column, whole: Column) -> Column:
     return F.transform(F.coalesce(_compose(F.when(~whole.rlike(_COMPOSED), texts)), texts), F.lower)
 
 
-def _parts_of_name(plain: Column, size: Column, edits: int) -> Column:
-    length = F.length(plain)
-    return F.array(*[_part(plain, size, length, i, 0, edits) for i in range(edits + 1)])
-
-
-def _parts_of_candidate(plain: Column, size: Column, edits: int) -> Column:
-    """Where each part of a name may stand in a text that is ``longer`` by up to ``edits`` characters."""
-    return F.array(*[
-        _part(plain, size, F.length(plain) - longer, i, moved, edits)
-        for longer in range(-edits, edits + 1) for i in range(edits + 1)
-        for moved in range(max(-i, longer - edits + i), min(i, longer + edits - i) + 1)])
-
-
-def _part(plain: Column, size: Column, length: Column, i: int, moved: int, edits: int) -> Column:
-    start, end = (F.floor(length * n / (edits + 1)).cast("int") for n in (i, i + 1))
-    return F.xxhash64(size, length, F.lit(i), F.substring(plain, start + moved + 1, end - start))
-
-
 def _names(gazetteer: DataFrame) -> DataFrame:
     """``name`` (as listed), ``spelling`` (cut like a candidate), ``plain`` and ``size`` in words."""
     pieces, words = _words(F.col("surface"))
@@ -89,22 +74,10 @@ def near_names(texts: DataFrame, gazetteer: DataFrame, edits: int = 2) -> DataFr
     if most is None:
         most, least_length, most_length = 1, 0, 0
 
-    pieces, words = _words(F.col("text"))
-    split = texts.where(F.col("text").isNotNull()).select("post_id", "text", pieces.alias("pieces"), words.alias("words"))
-    sizes = F.array(*[F.lit(n) for n in range(2, most + 1)]).cast("array<int>")
-    runs = F.flatten(F.transform(indices(F.col("words")), lambda i: F.transform(
-        F.filter(sizes, lambda n: i + n <= F.size("words")),
-        lambda n: F.struct(i.alias("start"), n.alias("size"), _run(F.col("pieces"), F.col("words"), i, n).alias("spelling")))))
-    fitting = F.filter(runs, lambda r: F.length(r["spelling"]) >= least_length - edits)
-    found = split.select("post_id", "text", fitting.alias("runs"))
-    found = found.select("post_id", F.inline(F.arrays_zip("runs", _plain(F.col("runs.spelling"), F.col("text")).alias("plain"))))
-    found = found.select("post_id", "runs.*", "plain").where(
-        F.length("plain").between(least_length - edits, most_length + edits))
-
-    keyed = found.select("*", F.explode(_parts_of_candidate(F.col("plain"), F.col("size"), edits)).alias("part"))
     parts = people.select("name", F.col("plain").alias("wanted"),
-                          F.explode(_parts_of_name(F.col("plain"), F.col("size"), edits)).alias("part"))
-    pairs = join_names(keyed, parts, "part", bounded_by=gazetteer) \
+                          F.explode(runs.parts_of_names(edits)("plain", "size")).alias("part"))
+    keyed = runs.runs_sharing_parts(texts, parts, range(2, most + 1), least_length, most_length, edits)
+    pairs = join_names(keyed.withColumn("plain", F.lower("composed")), parts, "part", bounded_by=gazetteer) \
         .withColumn("distance", F.levenshtein("plain", "wanted", edits)).where(F.col("distance") >= 0)
     known = listed.select("spelling").union(gazetteer.select("surface"))
     pairs = pairs.join(broadcast_if_small(known, bounded_by=gazetteer), "spelling", "left_anti")

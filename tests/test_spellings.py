@@ -5,7 +5,9 @@ import random
 import re
 import unicodedata
 
-from covertone.operators import entities, spellings
+from pyspark.sql import functions as F
+
+from covertone.operators import entities, spellings, word_runs
 from covertone.plans import open_names, report
 from covertone.sources import tables
 
@@ -74,6 +76,19 @@ def test_all_pairs_within_the_distance_are_found(spark):
     assert spellings.near_names(posts.limit(0), listed).count() == 0
 
 
+def test_runs_without_a_part_of_a_name_never_become_rows(spark):
+    """Made-up names and texts; all but one run of each text is far from every name."""
+    posts = spark.range(200).selectExpr(
+        "id AS post_id", "repeat('the council met again about water, ', 20) || 'Marla Quintrelo' AS text")
+    listed = spark.createDataFrame([("Marla Quintrell", "PERSON"), ("Bodo van Ypsel", "PERSON")], "surface string, label string")
+    people = spellings._names(listed)
+    parts = people.select(F.explode(word_runs.parts_of_names(2)("plain", "size")).alias("part"))
+    found = word_runs.runs_sharing_parts(posts, parts, range(2, 4), 14, 15, 2)
+    assert {r.spelling for r in found.select("spelling").distinct().collect()} == {"Marla Quintrelo"}
+    assert found.count() <= 3 * 200
+    assert [tuple(r) for r in spellings.near_names(posts, listed).collect()] == [("Marla Quintrelo", "Marla Quintrell", 1, 200, 200)]
+
+
 def test_proposals_leave_once_they_are_listed(spark, sf001, tmp_path):
     found = open_names.unlisted_spellings(spark, sf001, str(tmp_path))
     rows = found.collect()
