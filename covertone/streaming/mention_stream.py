@@ -107,6 +107,12 @@ class MentionState:
         marker.write.mode("overwrite").parquet(self._path("snapshot_marks", version))
 
 
+def newest_posts(batch: DataFrame, outlets: DataFrame) -> DataFrame:
+    """The newest version of each post with its outlet; only what is analysed is shuffled."""
+    return archive.tag_outlets(
+        archive.latest_versions(batch, ("page_id", "message", "description", "fetched_at")), outlets)
+
+
 def contributions(posts: DataFrame, gazetteer: DataFrame, lexicon: DataFrame,
                   shape: entities.DictionaryShape) -> DataFrame:
     """Per analysed post: post_id and its (outlet, person, mentions, polarity sum) entries."""
@@ -124,8 +130,8 @@ def apply_batch(state: MentionState, batch: DataFrame, batch_id: int, outlets: D
                 gazetteer: DataFrame, lexicon: DataFrame, shape: entities.DictionaryShape,
                 report_k: int = 200, snapshot_every: int = 20) -> None:
     prev = state.last_committed(before=batch_id)
-    latest = archive.tag_outlets(archive.latest_versions(batch), outlets)
-    old_posts = state.posts(prev, keys=latest.select("post_id"))
+    latest = newest_posts(batch, outlets)
+    old_posts = state.posts(prev, keys=batch.select("post_id"))
     newer = latest.join(old_posts.select("post_id", F.col("fetched_at").alias("_old_ts"),
                                          F.col("contrib").alias("_old")), "post_id", "left") \
         .where(F.col("_old_ts").isNull() | (F.col("fetched_at") > F.col("_old_ts")))
