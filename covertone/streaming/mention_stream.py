@@ -5,16 +5,15 @@ Each micro-batch (``foreachBatch``):
 1. reduces the batch to the newest version per post and keeps those newer
    than the stored version of the post;
 2. analyses only those posts (mentions and tone, by the batch operators) into
-   per-post contributions (outlet, person, mentions, polarity sum);
-3. adds the new contributions and subtracts the replaced ones from the stored
-   per-(outlet, person) totals. Sums are ``decimal(38, 18)``, so adding and
-   subtracting is exact and the final totals equal a batch run's;
-4. writes the changed posts' new state as a delta ``posts/v=<batch_id>``
-   (only posts touched by the batch), the totals and the report as version
-   ``v=<batch_id>``, and then a commit marker. A post's current state is its
-   row in the latest committed delta that holds it; a batch looks up only its
-   own posts (a semi-join on the batch's keys), so per-batch writes stay
-   proportional to the batch.
+   per-post contributions (outlet, person, mentions, polarity sum) and writes
+   them as a delta ``posts/v=<batch_id>`` (only posts touched by the batch);
+3. adds the contributions just written and subtracts the replaced ones from the
+   stored per-(outlet, person) totals. Sums are ``decimal(38, 18)``, so adding
+   and subtracting is exact and the final totals equal a batch run's;
+4. writes the totals and the report as version ``v=<batch_id>``, and then a
+   commit marker. A post's current state is its row in the latest committed
+   delta that holds it; a batch looks up only its own posts (a semi-join on the
+   batch's keys), so per-batch writes stay proportional to the batch.
 
 A restarted query replays its last uncommitted micro-batch with the same id
 and input; the replay starts again from the last committed version, so nothing
@@ -90,6 +89,11 @@ class MentionState:
             F.max_by(F.struct("fetched_at", "contrib"), F.col("v")).alias("s"))
         return latest.select("post_id", "s.fetched_at", "s.contrib")
 
+    def changed_posts(self, version: int) -> DataFrame:
+        """New state of the posts that the batch ``version`` changed."""
+        return self.spark.read.schema(f"post_id string, fetched_at timestamp_ntz, contrib {_CONTRIB}") \
+            .parquet(self._path("posts", version))
+
     def totals(self, version: int | None) -> DataFrame:
         if version is None:
             return self.spark.createDataFrame(
@@ -131,16 +135,21 @@ def apply_batch(state: MentionState, batch: DataFrame, batch_id: int, outlets: D
                 report_k: int = 200, snapshot_every: int = 20) -> None:
     prev = state.last_committed(before=batch_id)
     latest = newest_posts(batch, outlets)
-    old_posts = state.posts(prev, keys=batch.select("post_id"))
-    newer = latest.join(old_posts.select("post_id", F.col("fetched_at").alias("_old_ts"),
-                                         F.col("contrib").alias("_old")), "post_id", "left") \
+    known = state.posts(prev, keys=batch.select("post_id")) \
+        .select("post_id", F.col("fetched_at").alias("_old_ts"))
+    newer = latest.join(known, "post_id", "left") \
         .where(F.col("_old_ts").isNull() | (F.col("fetched_at") > F.col("_old_ts")))
     eligible = newer.where(F.col("complete") & F.col("outlet").isNotNull())
     contrib = contributions(eligible, gazetteer, lexicon, shape)
-    new_rows = newer.select("post_id", "fetched_at", "_old").join(contrib, "post_id", "left")
-
-    plus = new_rows.select(F.inline(F.coalesce("contrib", F.array().cast(_CONTRIB))))
-    minus = new_rows.select(F.inline(F.coalesce("_old", F.array().cast(_CONTRIB)))) \
+    newer.select("post_id", "fetched_at").join(contrib, "post_id", "left") \
+        .select("post_id", "fetched_at", F.coalesce("contrib", F.array().cast(_CONTRIB)).alias("contrib")) \
+        .write.mode("overwrite").parquet(state._path("posts", batch_id))
+
+    # The totals change by what was just stored, so no text is analysed a second time for them.
+    changed = state.changed_posts(batch_id)
+    replaced = state.posts(prev, keys=changed.select("post_id"))
+    plus = changed.select(F.inline("contrib"))
+    minus = replaced.select(F.inline("contrib")) \
         .select("outlet", "person", (-F.col("n")).alias("n"), (-F.col("pol")).alias("pol"))
     sign_posts = F.when(F.col("n") > 0, 1).otherwise(-1)
     delta = plus.unionByName(minus).groupBy("outlet", "person").agg(
@@ -154,9 +163,6 @@ def apply_batch(state: MentionState, batch: DataFrame, batch_id: int, outlets: D
          F.coalesce("_ds", F.lit(0)).cast("decimal(37,18)")).cast(coverage.EXACT).alias("polarity_sum"),
     ).where(F.col("mentions") > 0)
 
-    fresh = new_rows.select("post_id", "fetched_at",
-                            F.coalesce("contrib", F.array().cast(_CONTRIB)).alias("contrib"))
-    fresh.write.mode("overwrite").parquet(state._path("posts", batch_id))
     totals.write.mode("overwrite").parquet(state._path("totals", batch_id))
     stored = state.totals(batch_id)
     report_of(stored, report_k).write.mode("overwrite").parquet(state._path("report", batch_id))
