enriched_posts_refresh: compare new posts with the stored ones once

Symptom: a refresh read the merged archive eight times and the stored posts four times.
Evidence: the reused posts and each step of the text analysis had their own copy of the plan that selects and compares posts, and the first run worked out the complete archive posts twice. At 0.05 GB: 5,073,923 rows read, 461 MB of shuffle written and 863 MB read, 46 exchanges in the plans.
Fix: select the posts in one pass over the merged archive, store the outcome of the comparison, and analyse only new and changed texts from there. The first run takes the complete posts from the table it has just stored.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1666 -> 1089 s, shuffle 4.60 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 5.13 -> 2.60 GB, longest task 27 -> 19 s, peak JVM execution memory of a task 521 -> 521 MB; at 6 GB of input CPU 6010 -> 3928 s, shuffle 27.70 -> 15.09 GB, spill 0.00 -> 0.00 GB, read 31.12 -> 15.62 GB, longest task 28 -> 24 s, peak JVM execution memory of a task 521 -> 521 MB; with hot keys, at 1 GB of input CPU 1731 -> 976 s, shuffle 4.61 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 5.13 -> 2.60 GB, longest task 30 -> 13 s, peak JVM execution memory of a task 521 -> 521 MB.

@@ -14,7 +14,7 @@ from covertone.models import engagement
 from covertone.plans import ingest, model
 from covertone.plans.corpus import Corpus
 from covertone.plans.outputs import accepted_posts, write_by_outlet
-from covertone.session import work_dir
+from covertone.session import cut_lineage, work_dir
 from covertone.sources import archive
 from covertone.sources import export_files as ex
 from covertone.sources.tables import Tables
@@ -64,8 +64,12 @@ def _refreshed(spark: SparkSession, data_dir: str, stored: DataFrame, posts: Dat
     same = F.col("_text") == F.struct("message", "description")
     compared = posts.join(old, "post_id", "left").withColumn(
         "analysis", F.when(F.col("_text").isNull(), "new").when(same, "reused").otherwise("changed"))
-    reused = compared.where("analysis = 'reused'").select(*ENRICHED_COLUMNS)
-    fresh = compared.where("analysis <> 'reused'").select(*posts.columns, "analysis")
+    # Stored, as the reused posts and each step of the analysis would compare all texts again.
+    path = work_dir(spark, "compared_posts")
+    compared.select(*ENRICHED_COLUMNS).write.parquet(path)
+    compared = spark.read.schema(ENRICHED_SCHEMA).parquet(path)
+    reused = compared.where("analysis = 'reused'")
+    fresh = cut_lineage(compared.where("analysis <> 'reused'").drop("persons", "polarity", "subjectivity"))
     return reused.unionByName(Corpus(spark, data_dir, posts=fresh).enriched("analysis").select(*ENRICHED_COLUMNS))
 
 
@@ -79,14 +83,14 @@ def enriched_posts_refresh(spark: SparkSession, data_dir: str, out_dir: str | No
     store = EnrichedStore(spark, os.path.join(root, "enriched_posts"))
     stored = store.read()
     if stored is None:
-        stored = store.replace(Corpus(spark, data_dir).enriched().withColumn("analysis", F.lit("new")))
+        stored = complete = store.replace(Corpus(spark, data_dir).enriched().withColumn("analysis", F.lit("new")))
+    else:
+        complete = archive.null_free_posts(t.page_posts, t.outlets)
 
     merged = ingest.merge_archive(spark, ex.archive_candidates(t.page_posts), t.export_lines, t.outlets,
                                   os.path.join(root, "archive"))
-    complete = archive.null_free_posts(t.page_posts, t.outlets).select("post_id")
-    accepted = accepted_posts(merged.where("source = 'export'"), t.outlets).unionByName(
-        accepted_posts(merged.where("source = 'archive'"), t.outlets).join(complete, "post_id", "left_semi"))
-    current = store.replace(_refreshed(spark, data_dir, stored, accepted))
+    usable = merged.where((F.col("source") == "export") | F.col("post_id").isin(complete.select("post_id")))
+    current = store.replace(_refreshed(spark, data_dir, stored, accepted_posts(usable, t.outlets)))
 
     c = Corpus.from_enriched(spark, data_dir, current)
     write_by_outlet(c.report(), os.path.join(root, "outlet_person_report"))

@@ -48,6 +48,34 @@ def test_stopped_refresh_leaves_the_stored_table(spark, sf001, tmp_path):
     assert store.replace(posts.where("false")).count() == 0
 
 
+def _compared(spark, data_dir, folder: str):
+    """Refreshed posts whose texts are made up for the test, with repeated, missing and empty ids and texts."""
+    posts = [("same", "a", "b"), ("same", "a", "b"), ("other", "a", "b"), ("twice", "a", "b"), ("empty", "", ""),
+             ("moved", "a b", ""), ("no text before", "a", "b"), ("", "good", ""), (None, "a", "b")]
+    stored = [("same", "a", "b"), ("other", "a", "B"), ("twice", "a", "b"), ("twice", "a", "b"), ("empty", "", ""),
+              ("moved", "a", "b"), ("no text before", None, "b"), ("gone", "a", "b"), (None, "a", "b")]
+    spark.createDataFrame([(i, "o", m, d, 5, 6, 7, "l", None) for i, m, d in posts], """post_id string, outlet string,
+        message string, description string, likes_count long, comments_count long, shares_count long, link string,
+        posted_at timestamp_ntz""").write.parquet(f"{folder}/posts")
+    spark.createDataFrame([(i, "o", m, d, 1, 2, 3, ["P"], 0.5, 0.5, "new") for i, m, d in stored],
+                          refresh.ENRICHED_SCHEMA).write.parquet(f"{folder}/stored")
+    return refresh._refreshed(spark, data_dir, spark.read.parquet(f"{folder}/stored"), spark.read.parquet(f"{folder}/posts"))
+
+
+def test_refresh_of_odd_rows(spark, sf001, tmp_path):
+    found = _compared(spark, sf001, str(tmp_path)).collect()
+    assert sorted((r.post_id, r.analysis, r.likes_count, r.persons) for r in found) == [
+        ("", "new", 5, []), ("empty", "reused", 5, ["P"]), ("moved", "changed", 5, []),
+        ("no text before", "changed", 5, []), ("other", "changed", 5, []), ("same", "reused", 5, ["P"]),
+        ("same", "reused", 5, ["P"]), ("twice", "reused", 5, ["P"]), ("twice", "reused", 5, ["P"])]
+
+
+def test_refresh_compares_texts_once(spark, sf001, tmp_path):
+    """What is stored and what came in are not read again for each step of the analysis."""
+    read = _compared(spark, sf001, str(tmp_path)).inputFiles()
+    assert read and not [f for f in read if f"{tmp_path}/" in f]
+
+
 def test_scores_of_new_posts(spark, sf001, tmp_path, monkeypatch):
     rows = refresh.new_post_scoring(spark, sf001, str(tmp_path)).collect()
     monkeypatch.delattr(model, "engagement_model_run")
