op7_private_data: shuffle only the texts that hold a disclosing word

Symptom: finding private data shuffled more than it read, 1.34 times the input.
Evidence: the join that brings disclosing words to their documents sent every text through the shuffle, though about one document in 76 had such a word. At 0.51 GB: 681 MB of shuffle written and as much read, 567 MB of it by that join, and 0.74 GB of disk.
Fix: a bit set of fixed size over the ids of the documents with disclosing words tells the others apart before the join. Those stay in the tasks that read them; only the rest is joined.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 621 -> 508 s, shuffle 0.80 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 2.41 -> 3.02 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 4552 -> 4066 s, shuffle 8.04 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 24.13 -> 30.18 GB, longest task 38 -> 36 s, peak JVM execution memory of a task 103 -> 103 MB; with hot keys, at 0.6 GB of input CPU 427 -> 355 s, shuffle 0.24 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.89 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covertone.session import cut_lineage
-from covertone.sources.tables import read_table
+from covertone.sources.tables import possible_rows, read_table
 
 # Possessive quantifiers and look-behinds find the same matches as plain ones
 # would, in time that grows with the length of the text.
@@ -211,12 +211,17 @@ def find_private_data(docs: DataFrame, disclosure: float = DISCLOSURE) -> DataFr
     based = _with_base_spans(docs)
     words = docs.select(F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash"),
                         F.explode(_words(F.col("text"))).alias("word")).withColumn("term", F.lower("word"))
-    terms = _among(words, disclosing_terms(based, disclosure)).groupBy("_doc", "_hash").agg(
-        F.collect_set("word").alias("_terms"))
-    joined = based.join(terms, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("text_hash") == F.col("_hash")), "left")
+    terms = cut_lineage(_among(words, disclosing_terms(based, disclosure)).groupBy("_doc", "_hash").agg(
+        F.collect_set("word").alias("_terms")))
+    # Most texts hold no disclosing word and stay where they are; only the others are shuffled to meet theirs.
+    holders = terms.select(F.col("_doc").alias("doc_id"))
+    others = _with_base_spans(possible_rows(docs, holders, "doc_id", "left_anti"))
+    joined = _with_base_spans(possible_rows(docs, holders, "doc_id")).join(
+        terms, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("text_hash") == F.col("_hash")), "left") \
+        .drop("_doc", "_hash").unionByName(others, allowMissingColumns=True)
     found = F.when(F.col("_terms").isNotNull(), _term_spans()).otherwise(F.array().cast(f"array<{SPAN}>"))
     spans = F.array_sort(F.concat("_base", found))
-    return joined.withColumn("spans", spans).drop("_base", "_terms", "_doc", "_hash", "text_hash")
+    return joined.withColumn("spans", spans).drop("_base", "_terms", "text_hash")
 
 
 def without_private_data(docs: DataFrame, disclosure: float = DISCLOSURE) -> DataFrame:

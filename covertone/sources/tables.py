@@ -91,8 +91,8 @@ def join_names(rows: DataFrame, names: DataFrame, key: str, limit_bytes: int = B
     return possible_rows(rows, names, key).join(names, key)
 
 
-def possible_rows(rows: DataFrame, names: DataFrame, key: str) -> DataFrame:
-    """Rows whose ``key`` may be among the names; a few others remain."""
+def possible_rows(rows: DataFrame, names: DataFrame, key: str, how: str = "left_semi") -> DataFrame:
+    """Rows whose ``key`` may be among the names; a few others remain. With ``left_anti``, all rows but these."""
     at, bit = _bit(F.col(key))
     bits = names.groupBy(at.alias("_at")).agg(F.bit_or(bit).alias("_bits"))
-    return rows.join(F.broadcast(bits), (at == F.col("_at")) & (F.col("_bits").bitwiseAND(bit) != 0), "left_semi")
+    return rows.join(F.broadcast(bits), (at == F.col("_at")) & (F.col("_bits").bitwiseAND(bit) != 0), how)

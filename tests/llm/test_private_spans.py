@@ -56,3 +56,29 @@ def test_a_text_with_very_many_numbers(spark):
     began = time.monotonic()
     found = private_data.without_private_data(docs).first().text
     assert found.startswith("<card>, ") and len(found) > 1_000_000 and time.monotonic() - began < 120
+
+
+def naming_texts() -> list[tuple[int | None, str | None]]:
+    """Texts with a name that gives an address away among many others, repeated and missing ids and texts."""
+    rows = [(i, "Write to Zebulon at z@example.org") for i in range(80)]
+    rows += [(80, "Zebulon"), (80, "Zebulon"), (80, "no name"), (None, "to Zebulon"), (None, "nobody"), (81, None), (82, "")]
+    return rows + [(i, "Write to others") for i in range(100, 500)]
+
+
+def test_disclosing_words_in_odd_rows(spark):
+    rows = naming_texts()
+    docs = spark.createDataFrame([(i, text, n) for n, (i, text) in enumerate(rows)], "doc_id long, text string, n long")
+    found = private_data.without_private_data(docs)
+    assert found.columns == ["doc_id", "text", "n"]
+    expected = [(i, text and text.replace("Zebulon", "").replace("z@example.org", "<email>"), n)
+                for n, (i, text) in enumerate(rows)]
+    assert sorted(map(tuple, found.collect()), key=lambda r: r[2]) == expected
+
+
+def test_texts_without_disclosing_words_are_not_shuffled(spark):
+    found = private_data.find_private_data(spark.createDataFrame(naming_texts(), "doc_id long, text string"))
+    assert len(found.collect()) == len(naming_texts())
+    leaves = found._jdf.queryExecution().executedPlan().executedPlan().plan().collectLeaves()
+    shuffled = [leaf.getRuntimeStatistics().rowCount().get() for leaf in map(leaves.apply, range(leaves.size()))
+                if leaf.nodeName() == "ShuffleQueryStage"]
+    assert all(int(str(rows)) < 100 for rows in shuffled)
