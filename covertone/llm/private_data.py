op7_private_data: leave out texts without a frequent entity before the shuffle

Symptom: what was left of the shuffle came mostly from documents that could not matter for the result.
Evidence: the words of every document with any address or number were shuffled, twice, though only those beside an entity that several documents share are counted. At 0.51 GB: 141 MB of shuffle written and as much read, 0.17 GB of disk.
Fix: a bit set of fixed size over the documents that hold a shared entity drops the others before the join.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 621 -> 508 s, shuffle 0.80 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 2.41 -> 3.02 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 4552 -> 4066 s, shuffle 8.04 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 24.13 -> 30.18 GB, longest task 38 -> 36 s, peak JVM execution memory of a task 103 -> 103 MB; with hot keys, at 0.6 GB of input CPU 427 -> 355 s, shuffle 0.24 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.89 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -148,6 +148,12 @@ def _among(words: DataFrame, terms: DataFrame) -> DataFrame:
     return words.join(F.broadcast(terms) if terms.count() <= SENT_WORDS else terms, "term", "left_semi")
 
 
+def _beside(held: DataFrame, entities: DataFrame) -> DataFrame:
+    """Each ``term`` of the rows that hold one of the entities; most others are left out before the shuffle."""
+    return possible_rows(held, entities, "row").join(entities.select("row"), "row", "left_semi") \
+        .select("row", F.explode("terms").alias("term"))
+
+
 def disclosing_terms(based: DataFrame, disclosure: float = DISCLOSURE) -> DataFrame:
     """Each ``term`` (lower-cased word) that gives some entity away."""
     entities = _let(_chunks(F.col("text")), lambda chunks: F.transform(
@@ -159,7 +165,7 @@ def disclosing_terms(based: DataFrame, disclosure: float = DISCLOSURE) -> DataFr
     entities = held.select("row", F.explode("entities").alias("entity"))
     often = entities.groupBy("entity").agg(F.count("*").alias("n_entity")).filter(F.col("n_entity") >= LEAST_MEETINGS)
     entities = cut_lineage(entities.join(often, "entity"))
-    terms = held.join(entities.select("row"), "row", "left_semi").select("row", F.explode("terms").alias("term"))
+    terms = _beside(held, entities)
     beside = cut_lineage(terms.groupBy("term").agg(F.count("*").alias("n_beside")).filter(
         F.col("n_beside") >= LEAST_MEETINGS))
     words = based.select(F.explode(_words(F.lower("text"))).alias("term"))

@@ -75,10 +75,22 @@ def test_disclosing_words_in_odd_rows(spark):
     assert sorted(map(tuple, found.collect()), key=lambda r: r[2]) == expected
 
 
+def shuffled_rows(df) -> list[int]:
+    """Rows that each last shuffle of a collected plan wrote."""
+    leaves = df._jdf.queryExecution().executedPlan().executedPlan().plan().collectLeaves()
+    return [int(str(leaf.getRuntimeStatistics().rowCount().get())) for leaf in map(leaves.apply, range(leaves.size()))
+            if leaf.nodeName() == "ShuffleQueryStage"]
+
+
 def test_texts_without_disclosing_words_are_not_shuffled(spark):
     found = private_data.find_private_data(spark.createDataFrame(naming_texts(), "doc_id long, text string"))
     assert len(found.collect()) == len(naming_texts())
-    leaves = found._jdf.queryExecution().executedPlan().executedPlan().plan().collectLeaves()
-    shuffled = [leaf.getRuntimeStatistics().rowCount().get() for leaf in map(leaves.apply, range(leaves.size()))
-                if leaf.nodeName() == "ShuffleQueryStage"]
-    assert all(int(str(rows)) < 100 for rows in shuffled)
+    assert all(rows < 100 for rows in shuffled_rows(found))
+
+
+def test_only_words_beside_the_entities_are_shuffled(spark):
+    held = spark.createDataFrame([(i, [f"w{i}", "all"]) for i in range(500)], "row long, terms array<string>")
+    entities = spark.createDataFrame([("a", 3), ("b", 3), ("a", 400), ("a", 900)], "entity string, row long")
+    found = private_data._beside(held, entities)
+    assert sorted(map(tuple, found.collect())) == [(3, "all"), (3, "w3"), (400, "all"), (400, "w400")]
+    assert all(rows < 100 for rows in shuffled_rows(found))
